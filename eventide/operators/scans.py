@@ -35,10 +35,11 @@ def running_max(df: DataFrame, groups: Sequence[str], position: str, value: str,
 
 
 def running_count(df: DataFrame, groups: Sequence[str], position: str, out: str,
-                  block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``out``: the number of rows of the same group with a smaller position.
+                  block_size: int = DEFAULT_BLOCK, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: the number of rows of the same group before each row.
 
-    Positions must be distinct within a group (deduplicate first).
+    Rows are ordered by ``(position, *tiebreak)``, which must be unique
+    within a group; blocks are cut on the numeric ``position``.
     """
     groups = list(groups)
     with_block = df.withColumn("_block", F.floor(F.col(position) / F.lit(block_size)).cast("bigint"))
@@ -46,7 +47,7 @@ def running_count(df: DataFrame, groups: Sequence[str], position: str, out: str,
     before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*groups, "_block",
                           F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_carry"))
-    inside = Window.partitionBy(*groups, "_block").orderBy(position)
+    inside = Window.partitionBy(*groups, "_block").orderBy(position, *tiebreak)
     joined = with_block.join(carry, on=[*groups, "_block"], how="left")
     return (joined.withColumn(out, (F.row_number().over(inside) - 1 + F.col("_carry")).cast("bigint"))
             .drop("_block", "_carry"))
