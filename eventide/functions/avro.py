@@ -113,6 +113,9 @@ def decode_plan(body: str, schema_id: str, versions: list[RecordSchema],
                 pos = f"({pos} + 1)"
         checks.append(f"size({tok}) = {pos} - 1")
         ok_cases.append(f"WHEN {v.schema_id} THEN " + " AND ".join(checks))
+    # Longest possible body: 5 bytes per int, 10 per long, 1 per branch index.
+    longest = max((sum({"int": 5, "long": 10}[f.type] + (1 if f.nullable else 0) for f in v.fields)
+                   for v in versions), default=0)
     tiled = f"size({tok}) > 0 AND array_join({tok}, '') = {body}"
     match = (f"coalesce({tiled} AND CASE {schema_id} {' '.join(ok_cases)} END, false)"
              if versions else "false")
@@ -131,7 +134,10 @@ def decode_plan(body: str, schema_id: str, versions: list[RecordSchema],
         typed[name] = f"CAST({value} AS {spark_type(field)})"
     return {
         "tok": tok, "vals": vals,
-        "tokens": f"regexp_extract_all({body}, '{VARINT_TOKEN}', 0)",
+        # Bodies too long for any version are rejected without matching, which
+        # also bounds the regular expression's work per row.
+        "tokens": (f"CASE WHEN length({body}) <= {2 * longest} "
+                   f"THEN regexp_extract_all({body}, '{VARINT_TOKEN}', 0) ELSE array() END"),
         "match": match,
         "values": f"transform({tok}, t -> {_TOKEN_VALUE.format(t='t')})",
         "fields": typed,

@@ -101,8 +101,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a stream of newly arriving files."""
+    """Read a landed table as a stream of newly arriving files.
+
+    File streams watch a folder; a glob on the table's name lets the table
+    be a single file or a folder of part files.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, name) + "*")
