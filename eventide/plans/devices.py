@@ -104,3 +104,11 @@ def compact_of(log: DataFrame, order: str = "offset") -> DataFrame:
 def compact_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device changelog as a compacted topic retains it."""
     return compact_of(read_table(spark, data_dir, "device_changes"))
+
+
+# Reference SQL (DuckDB) of compact_devices, for tests.
+COMPACT_DEVICES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) AS rn
+  FROM device_changes WHERE key IS NOT NULL) WHERE rn = 1
+"""

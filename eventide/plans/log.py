@@ -157,3 +157,21 @@ def write_compacted(spark: SparkSession, data_dir: str, output_path: str) -> Dat
     """Compact the telemetry log into a new log folder and read it back."""
     write_log(compact_log(spark, data_dir), output_path)
     return spark.read.schema(BINARY_LOG_SCHEMA).parquet(output_path)
+
+
+# Reference SQL (DuckDB) of partition_offsets, for tests.
+PARTITION_OFFSETS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM telemetry_records)
+SELECT topic, "partition", min("offset") AS earliest_offset, max("offset") AS latest_offset,
+       count(*) AS records, max("offset") - min("offset") + 1 - count(*) AS missing,
+       max("offset") + 1 AS next_offset, min("timestamp") AS first_timestamp,
+       max("timestamp") AS last_timestamp
+FROM r GROUP BY topic, "partition"
+"""
+
+# Reference SQL (DuckDB) of tag_client_header, for tests.
+TAG_CLIENT_HEADER_SQL = """
+SELECT "partition", "offset",
+       list_append(coalesce(headers, []), {'key': 'client', 'value': 'spark'::BLOB}) AS headers
+FROM (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", headers FROM telemetry_records)
+"""

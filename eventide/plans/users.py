@@ -138,3 +138,36 @@ def topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target tables of the users and sales sinks and the records routed to each."""
     tables = {name: read_table(spark, data_dir, name) for name in {s for s, _ in ROUTES}}
     return routing_of(tables)
+
+
+# Reference SQL (DuckDB) of users_load, for tests.
+USERS_LOAD_SQL = """
+SELECT registertime, userid, regionid, gender
+FROM (SELECT DISTINCT topic, "partition", "offset", registertime, userid, regionid, gender FROM user_records)
+WHERE registertime IS NOT NULL AND userid IS NOT NULL AND regionid IS NOT NULL AND gender IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) of users_latest, for tests.
+USERS_LATEST_SQL = """
+SELECT userid, schema_id, registertime, regionid, gender, "timestamp" AS updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY userid ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM user_records WHERE userid IS NOT NULL) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) of topic_routing, for tests.
+TOPIC_ROUTING_SQL = """
+WITH u AS (SELECT topic, count(DISTINCT ("partition", "offset")) AS records FROM user_records GROUP BY topic),
+     t AS (SELECT topic, count(DISTINCT ("partition", "offset")) AS records FROM transaction_records GROUP BY topic)
+SELECT '${topic}' AS template, topic, topic AS target_table, records FROM u
+UNION ALL SELECT '${topic}_v2', topic, topic || '_v2', records FROM u
+UNION ALL SELECT 'sales_transactions', topic, 'sales_transactions', records FROM t
+"""
+
+# Reference SQL (DuckDB) of newest_users, for tests.
+NEWEST_USERS_SQL = """
+WITH l AS (""" + USERS_LOAD_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY registertime DESC, userid, regionid, gender) AS INTEGER) AS rank,
+       registertime, epoch_ms(registertime) AS registered_at,
+       strftime(epoch_ms(registertime), '%Y-%m-%d %H:%M:%S.%g') AS registered_text, userid, regionid, gender
+FROM l ORDER BY rank LIMIT 10
+"""
