@@ -9,8 +9,9 @@ Exactly-once results over retried micro-batches come from the sinks: file
 sinks commit per batch, and ``foreachBatch`` sinks write each batch to a
 folder named for its batch id with overwrite, so a retried batch replaces
 its own earlier attempt instead of adding to it. Records landed twice are
-removed in the stream by ``dropDuplicates`` on the record id and event time
-under a watermark, whose horizon bounds the state kept for it.
+removed in the stream by ``dropDuplicates`` on the record id; the state it
+keeps can be bounded with an event-time horizon where the log arrives in time
+order.
 """
 
 from __future__ import annotations
@@ -30,13 +31,16 @@ from eventide.plans import sales as S
 from eventide.plans import telemetry as TT
 from eventide.plans import users as U
 
-# How long a landed copy may trail its original (in event time) and still be
-# recognised; also how far behind the stream's event time a record may be.
-DEDUPE_HORIZON = "7 days"
+# Optional bound on the de-duplication state: how far (in event time) a landed
+# copy may trail the stream. A watermark also drops records older than it, so
+# it is off by default and exactness never depends on the order files arrive.
+DEDUPE_HORIZON: str | None = None
 GRACE = "1439 minutes"
 
 
-def _dedupe(stream: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+def _dedupe(stream: DataFrame, horizon: str | None = DEDUPE_HORIZON) -> DataFrame:
+    if horizon is None:
+        return stream.dropDuplicates(["topic", "partition", "offset"])
     return (stream.withWatermark("timestamp", horizon)
             .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
 
