@@ -19,10 +19,15 @@ _OBJECT_TEXT = r"^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null.
 
-    ``try_parse_json`` alone accepts trailing text after the first value, so
-    the text must also begin with ``{`` and end with ``}`` up to white space.
+    ``try_parse_json`` alone accepts trailing text after the first value. So
+    the text is parsed as the first of two array elements, where anything
+    that follows the object makes the array invalid or longer. Text that ends
+    the array itself fails as the first of two object fields.
     """
-    parsed = F.try_parse_json(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get(both, "$[1]", "int") == 0) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    alone &= F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}'))).isNotNull()
+    parsed = F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
     is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
     shaped = text.rlike("(?s)" + _OBJECT_TEXT)
     return F.when(parsed.isNotNull() & is_object & shaped, parsed)

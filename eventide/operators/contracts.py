@@ -93,18 +93,16 @@ def decode_framed(df: DataFrame, versions: list[RecordSchema], value_col: str =
     return out.drop(*helper)
 
 
-def conform(df: DataFrame, reader: RecordSchema) -> list[Column]:
-    """Columns of ``reader``'s fields for decoded readings of any writer.
+def conform(df: DataFrame, reader: RecordSchema, writers: list[RecordSchema]) -> list[Column]:
+    """Columns of ``reader``'s fields for decoded readings of any of the ``writers``.
 
-    A field the writer had keeps its value; one it lacked takes the reader's
-    default (null for the optional fields of these subjects).
+    A field the writer had keeps its value, also a null; one it lacked takes
+    the reader's default.
     """
     cols = []
     for field in reader.fields:
-        t = spark_type(field)
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(t).alias(field.name))
-        else:
-            default = field.default if field.has_default else None
-            cols.append(F.lit(default).cast(t).alias(field.name))
+        default = F.lit(field.default if field.has_default else None).cast(spark_type(field))
+        had = [w.version for w in writers if any(f.name == field.name for f in w.fields)]
+        value = F.when(F.col("version").isin(had), F.col(field.name)).otherwise(default) if had else default
+        cols.append(value.cast(spark_type(field)).alias(field.name))
     return cols

@@ -164,11 +164,11 @@ GAP_MILLIS = 100  # consecutive rows are at most this far apart
 def telemetry_rows(rows: DataFrame, schema: RecordSchema, seed: int, start: str) -> DataFrame:
     """Telemetry columns for a frame with ``row_id``: key, id, temperature, timestamp.
 
-    Row i is stamped ``start + i * GAP/2 + jitter`` with jitter in [0, GAP/2),
-    so timestamps never decrease and neighbours are under GAP apart.
+    Row 0 is stamped ``start``, row i ``start + i * GAP/2 + jitter`` with jitter in
+    [0, GAP/2), so timestamps never decrease and neighbours are under GAP apart.
     """
     half = GAP_MILLIS // 2
-    jitter = F.pmod(_hash(seed, "timestamp", F.col("row_id")), F.lit(half))
+    jitter = F.when(F.col("row_id") == 0, 0).otherwise(F.pmod(_hash(seed, "timestamp", F.col("row_id")), F.lit(half)))
     millis = F.col("row_id") * F.lit(half) + jitter
     ts = F.timestamp_millis(F.unix_millis(F.to_timestamp(F.lit(start))) + millis)
     body = generate(None, schema, TELEMETRY_RULES, 0, seed, base=rows)

@@ -58,8 +58,8 @@ def replay_of(log: DataFrame, starts: Mapping[int, int] | None = None,
 
 def log_replay(spark: SparkSession, data_dir: str, starts: Mapping[int, int] | None = None,
                default_start: int | None = 1000) -> DataFrame:
-    """The telemetry log replayed from offset 1000 of every partition by default."""
-    return replay_of(telemetry_log(spark, data_dir), starts, default_start)
+    """The telemetry log replayed from ``starts``, or from ``default_start`` of every partition without them."""
+    return replay_of(telemetry_log(spark, data_dir), starts, default_start if starts is None else None)
 
 
 def replay_named(spark: SparkSession, log: DataFrame, reader: str, offsets_root: str,

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import run_dir, unless_missing
 from eventide.sinks.tables import Column as TableColumn
 from eventide.sinks.tables import ParquetTable, TableSpec
 from eventide.sources.log import distinct_records
@@ -84,8 +85,9 @@ def sales_checked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the constrained load puts in the sales table (record time cut to seconds as load time)."""
-    return sales_checked(spark, data_dir).filter(F.col("reason").isNull()).select(*SALES_COLUMNS)
+    """Load all sales records into a new sales table, and return it (record time cut to seconds as load time)."""
+    folder = run_dir(spark, "sales_load")
+    return load_sales(spark, sales_records(spark, data_dir), f"{folder}/table", f"{folder}/quarantine")
 
 
 def sales_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,20 +101,23 @@ def load_sales(spark: SparkSession, records: DataFrame, location: str, quarantin
     """Load records into the sales table at ``location``; return the table.
 
     Creates the table if missing, refuses keys the table already holds, and
-    appends rejects with their reason to ``quarantine``. Loading the same
-    records again adds nothing.
+    appends rejects with their reason to ``quarantine``. Records are told apart
+    by topic, partition and offset; those of an earlier load are skipped, so
+    loading them again adds nothing to either place.
     """
     table = ParquetTable(spark, location)
     table.create_if_missing(SALES_TABLE)
-    existing = table.read()
-    marked = resolve_keys(checked_sales(records, load_time), existing).cache()
-    try:
-        table.append(marked.filter(F.col("reason").isNull()).select(*SALES_COLUMNS))
-        (marked.filter(F.col("reason").isNotNull())
-         .select("topic", "partition", "offset", "transaction_id", "reason")
-         .write.mode("append").parquet(quarantine))
-    finally:
-        marked.unpersist()
+    position = ["topic", "partition", "offset"]
+    seen = unless_missing(lambda: spark.read.parquet(f"{table.location}/loaded"))
+    new = records if seen is None else records.join(seen, position, "left_anti")
+    # Stored once: appending to the table would otherwise change what a later read of it classifies.
+    classified = f"{run_dir(spark, 'load_sales')}/classified"
+    resolve_keys(checked_sales(new, load_time), table.read()).write.parquet(classified)
+    marked = spark.read.parquet(classified)
+    table.append(marked.filter(F.col("reason").isNull()).select(*SALES_COLUMNS))
+    (marked.filter(F.col("reason").isNotNull()).select(*position, "transaction_id", "reason")
+     .write.mode("append").parquet(quarantine))
+    marked.select(*position).write.mode("append").parquet(f"{table.location}/loaded")
     return table.read()
 
 
@@ -142,18 +147,16 @@ class IncrementalReader:
         self.state_path = state_path
 
     def last(self, default: str = "1970-01-01 00:00:00"):
-        try:
-            row = self.spark.read.parquet(self.state_path).first()
-        except Exception:
-            row = None
-        return row["last"] if row else F.to_timestamp(F.lit(default))
+        stored = unless_missing(lambda: self.spark.read.parquet(self.state_path))
+        last = None if stored is None else stored.agg(F.max("last")).first()[0]
+        return F.to_timestamp(F.lit(default)) if last is None else last
 
     def run(self, table_rows: DataFrame, bound, output_path: str) -> DataFrame:
         last = self.last()
         out = incremental_of(table_rows, last, bound)
         out.write.mode("errorifexists").parquet(output_path)
         self.spark.range(1).select(F.lit(bound).cast("timestamp").alias("last")) \
-            .write.mode("overwrite").parquet(self.state_path)
+            .write.mode("append").parquet(self.state_path)
         return self.spark.read.parquet(output_path)
 
 

@@ -19,7 +19,7 @@ from eventide.functions.headers import last_header_text
 from eventide.operators.changelog import latest_by_key
 from eventide.operators.contracts import READING, TOMBSTONE, conform, decode_framed
 from eventide.sources.log import distinct_records
-from eventide.sources.registry import RecordSchema, latest_version, subject_versions
+from eventide.sources.registry import RecordSchema, subject_versions
 from eventide.sources.tables import read_table
 
 SUBJECT = "temperature-telemetry-value"
@@ -91,21 +91,21 @@ def telemetry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects_of(decoded_log(spark, data_dir))
 
 
-def read_as(readings_df: DataFrame, reader: RecordSchema) -> DataFrame:
+def read_as(readings_df: DataFrame, reader: RecordSchema, writers: list[RecordSchema]) -> DataFrame:
     """Readings of any writer presented under ``reader`` (Avro schema resolution)."""
-    return readings_df.select("partition", "offset", "key", *conform(readings_df, reader))
+    return readings_df.select("partition", "offset", "key", *conform(readings_df, reader, writers))
 
 
 def telemetry_read_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of all writers through the oldest reader schema."""
     versions = telemetry_versions(spark, data_dir)
-    return read_as(readings(spark, data_dir), versions[0])
+    return read_as(readings(spark, data_dir), versions[0], versions)
 
 
 def telemetry_read_v3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of all writers under the latest registered reader schema."""
-    reader = latest_version(read_table(spark, data_dir, "schema_versions"), SUBJECT)
-    return read_as(readings(spark, data_dir), reader)
+    versions = telemetry_versions(spark, data_dir)
+    return read_as(readings(spark, data_dir), versions[-1], versions)
 
 
 # ---------------------------------------------------------- stream topologies

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for text conversions, adaptive
 # execution for runtime broadcast choice, partition coalescing and skew splits.
@@ -48,3 +50,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/eventide/{job}/{uuid.uuid4().hex}"
+
+
+def unless_missing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when its path does not exist yet; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

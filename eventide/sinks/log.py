@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.keyhash import key_partition, murmur2
 from eventide.operators.scans import running_count
+from eventide.session import unless_missing
 from eventide.sources.tables import BINARY_LOG_SCHEMA
 
 ENVELOPE = [f.name for f in BINARY_LOG_SCHEMA.fields]
@@ -27,9 +28,8 @@ def write_log(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def end_offsets(spark: SparkSession, path: str) -> DataFrame:
     """Next offset per partition of a log folder (empty if it does not exist yet)."""
-    try:
-        existing = spark.read.schema(BINARY_LOG_SCHEMA).parquet(path)
-    except Exception:
+    existing = unless_missing(lambda: spark.read.schema(BINARY_LOG_SCHEMA).parquet(path))
+    if existing is None:
         return spark.createDataFrame([], "partition INT, next_offset BIGINT")
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
 

@@ -19,6 +19,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import unless_missing
+
 
 @dataclass(frozen=True)
 class Column:
@@ -79,10 +81,8 @@ class ParquetTable:
         return f"{self.location}/data"
 
     def spec(self) -> TableSpec | None:
-        try:
-            rows = self.spark.read.text(self.spec_path).collect()
-        except Exception:
-            return None
+        stored = unless_missing(lambda: self.spark.read.text(self.spec_path))
+        rows = stored.collect() if stored is not None else []
         return TableSpec.from_json(rows[0]["value"]) if rows else None
 
     def _write_spec(self, spec: TableSpec) -> None:
@@ -111,20 +111,13 @@ class ParquetTable:
         spec = self.spec()
         if spec is None:
             raise FileNotFoundError(f"no table at {self.location}")
-        cols = [F.col(c.name).cast(c.type).alias(c.name) if c.name in self._data_columns()
-                else F.lit(None).cast(c.type).alias(c.name) for c in spec.columns]
-        try:
-            data = self.spark.read.option("mergeSchema", "true").parquet(self.data_path)
-        except Exception:
+        data = unless_missing(lambda: self.spark.read.option("mergeSchema", "true").parquet(self.data_path))
+        if data is None:
             schema = ", ".join(f"`{c.name}` {c.type}" for c in spec.columns)
             return self.spark.createDataFrame([], schema)
-        return data.select(*cols)
-
-    def _data_columns(self) -> set[str]:
-        try:
-            return set(self.spark.read.option("mergeSchema", "true").parquet(self.data_path).columns)
-        except Exception:
-            return set()
+        held = set(data.columns)
+        return data.select(*[(F.col(c.name) if c.name in held else F.lit(None)).cast(c.type).alias(c.name)
+                             for c in spec.columns])
 
     def append(self, rows: DataFrame) -> None:
         """Append rows cast to the table's column types; missing columns are null."""

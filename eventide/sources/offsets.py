@@ -1,8 +1,9 @@
 """Named readers that resume where they stopped, like consumer groups.
 
 A reader's committed position is its next offset per partition, stored as a
-small table under the reader's name in the shared folder. It is written only
-after the reader's output was written, so a failed run delivers again from
+small table under the reader's name in the shared folder. Each commit adds a
+generation and leaves the earlier ones, so a commit that breaks off loses
+nothing. It is written only after the reader's output was written, so a failed run delivers again from
 the same place (at least once, never a gap). Readers with different names
 keep separate positions and each sees the whole log.
 """
@@ -12,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A log with more partitions than this would not be a real topic.
-MAX_PARTITIONS = 100_000
+from eventide.session import unless_missing
+
+SCHEMA = "partition INT, next_offset BIGINT, generation BIGINT"
 
 
 class OffsetStore:
@@ -26,16 +28,16 @@ class OffsetStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _latest(self, name: str) -> list:
+        stored = unless_missing(lambda: self.spark.read.schema(SCHEMA).parquet(self.path(name)))
+        if stored is None:
+            return []
+        newest = stored.agg(F.max("generation").alias("generation"))
+        return stored.join(F.broadcast(newest), "generation").collect()
+
     def load(self, name: str) -> dict[int, int]:
         """Next offset per partition for ``name``; empty before its first commit."""
-        try:
-            rows = (self.spark.read.schema("partition INT, next_offset BIGINT").parquet(self.path(name))
-                    .limit(MAX_PARTITIONS + 1).collect())
-        except Exception:
-            return {}
-        if len(rows) > MAX_PARTITIONS:
-            raise ValueError(f"reader {name!r} has more than {MAX_PARTITIONS} partitions")
-        return {int(r["partition"]): int(r["next_offset"]) for r in rows}
+        return {int(r["partition"]): int(r["next_offset"]) for r in self._latest(name)}
 
     def commit(self, name: str, delivered: DataFrame, previous: dict[int, int]) -> None:
         """Store max delivered offset + 1 per partition, keeping untouched partitions."""
@@ -44,4 +46,5 @@ class OffsetStore:
                                          "partition INT, next_offset BIGINT")
         merged = (old.unionByName(new).groupBy("partition")
                   .agg(F.max("next_offset").alias("next_offset")))
-        merged.write.mode("overwrite").parquet(self.path(name))
+        generation = max((r["generation"] for r in self._latest(name)), default=0) + 1
+        merged.withColumn("generation", F.lit(generation).cast("long")).write.mode("append").parquet(self.path(name))

@@ -15,9 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A subject with more versions than this is a sign the wrong table was passed.
-MAX_VERSIONS_PER_SUBJECT = 10_000
-
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
 
@@ -94,10 +91,7 @@ def subject_versions(registry: DataFrame, subject: str) -> list[RecordSchema]:
     """All registered versions of ``subject``, oldest first."""
     rows = (registry.filter(F.col("subject") == subject)
             .select("schema_id", "subject", "version", "schema_json")
-            .limit(MAX_VERSIONS_PER_SUBJECT + 1)
             .collect())
-    if len(rows) > MAX_VERSIONS_PER_SUBJECT:
-        raise ValueError(f"subject {subject!r} has more than {MAX_VERSIONS_PER_SUBJECT} versions")
     out = []
     for r in sorted(rows, key=lambda r: r["version"]):
         name, fields = parse_record(r["schema_json"])

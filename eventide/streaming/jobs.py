@@ -30,6 +30,7 @@ from eventide.plans import devices as D
 from eventide.plans import sales as S
 from eventide.plans import telemetry as TT
 from eventide.plans import users as U
+from eventide.session import unless_missing
 
 # Optional bound on the de-duplication state: how far (in event time) a landed
 # copy may trail the stream. A watermark also drops records older than it, so
@@ -233,11 +234,8 @@ def sales_stream(spark: SparkSession, stream: DataFrame, table_path: str, quaran
     records = _dedupe(stream)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = (spark.read.option("basePath", table_path).parquet(f"{table_path}/batch_id=*")
-                       .filter(F.col("batch_id") < batch_id))
-        except Exception:
-            earlier = None
+        loaded = unless_missing(lambda: spark.read.option("basePath", table_path).parquet(f"{table_path}/batch_id=*"))
+        earlier = None if loaded is None else loaded.filter(F.col("batch_id") < batch_id)
         marked = S.resolve_keys(S.checked_sales(batch), earlier).persist()
         try:
             (marked.filter(F.col("reason").isNull()).select(*S.SALES_COLUMNS)
@@ -267,14 +265,15 @@ def users_stream(spark: SparkSession, stream: DataFrame, registry: DataFrame, ta
     return start_query(records, "stream_users_load", checkpoint, sink=sink, **trigger)
 
 
-def bounded_read(spark: SparkSession, stream: DataFrame, seconds: float, out_path: str, checkpoint: str,
-                 show_rows: int = 20):
-    """Consume for ``seconds``, printing each batch's count and first rows, then stop."""
+def bounded_read(spark: SparkSession, stream: DataFrame, seconds: float, out_path: str, checkpoint: str):
+    """Consume for ``seconds``, printing what each batch holds of every partition, then stop."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
         written = spark.read.parquet(f"{out_path}/batch_id={batch_id}")
         print(f"batch {batch_id}: {written.count()} records")
-        written.show(show_rows, truncate=False)
+        for r in (written.groupBy("partition").agg(F.count("*").alias("n"), F.min("offset").alias("first"), F.max("offset").alias("last"))
+                  .orderBy("partition").toLocalIterator()):
+            print(f"  partition {r['partition']}: {r['n']} records, offsets {r['first']} to {r['last']}")
     q = start_query(stream, "bounded_read", checkpoint, sink=sink, available_now=False, processing_time="1 second")
     q.awaitTermination(seconds)
     q.stop()

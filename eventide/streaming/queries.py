@@ -16,7 +16,7 @@ from eventide.plans import generate as G
 from eventide.plans import sales as S
 from eventide.plans import telemetry as TT
 from eventide.plans import users as U
-from eventide.session import run_dir
+from eventide.session import run_dir, unless_missing
 from eventide.sources.registry import version_number
 from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming import jobs as J
@@ -105,10 +105,8 @@ def bounded_read(spark: SparkSession, data_dir: str, seconds: float = 20.0) -> D
     """What a consumer printed while reading the telemetry log for ``seconds``."""
     base = run_dir(spark, "bounded_read")
     J.bounded_read(spark, _telemetry(spark, data_dir), seconds, f"{base}/out", f"{base}/checkpoint")
-    try:
-        return J.read_emissions(spark, f"{base}/out").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], read_table(spark, data_dir, "telemetry_records").schema)
+    read = unless_missing(lambda: J.read_emissions(spark, f"{base}/out").drop("batch_id"))
+    return spark.createDataFrame([], read_table(spark, data_dir, "telemetry_records").schema) if read is None else read
 
 
 def telemetry_stream(spark: SparkSession, data_dir: str, rows_per_batch: int, seed: int = 42,
@@ -120,18 +118,16 @@ def telemetry_stream(spark: SparkSession, data_dir: str, rows_per_batch: int, se
     return G.telemetry_rows(rate.select(F.col("value").alias("row_id")), schema, seed, start)
 
 
-def generate_telemetry_stream(spark: SparkSession, data_dir: str, n: int = 100_000,
-                              rows_per_batch: int = 10_000) -> DataFrame:
+def generate_telemetry_stream(spark: SparkSession, data_dir: str, n: int = 1_000_000,
+                              rows_per_batch: int = 100_000) -> DataFrame:
     """The first ``n`` rows of the telemetry stream, appended batch by batch to a log folder."""
     base = run_dir(spark, "generate_telemetry_stream")
     stream = telemetry_stream(spark, data_dir, rows_per_batch)
     q = J.start_query(stream, "generate_telemetry_stream", f"{base}/checkpoint",
                  sink=J.batch_folder_sink(f"{base}/out"), available_now=False, processing_time="0 seconds")
     try:
-        while True:
-            done = sum(p["numInputRows"] for p in q.recentProgress)
-            if done >= n or not q.isActive:
-                break
+        # batches are numbered from 0 and all of one size
+        while q.isActive and (q.lastProgress is None or (q.lastProgress["batchId"] + 1) * rows_per_batch < n):
             q.awaitTermination(0.5)
     finally:
         q.stop()
