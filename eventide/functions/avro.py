@@ -63,11 +63,19 @@ def spark_type(field: AvroField) -> str:
 
 VARINT_TOKEN = "(?:[89A-F][0-9A-F])*[0-7][0-9A-F]"
 
-# Unsigned value of one varint token (hex text) as BIGINT bits: the token is
-# cut into bytes and each byte's low 7 bits are shifted into place.
-_TOKEN_VALUE = ("aggregate(regexp_extract_all({t}, '..', 0), named_struct('v', CAST(0 AS BIGINT), 's', 0), "
-                "(acc, b) -> named_struct('v', acc.v | shiftleft(CAST(conv(b, 16, 10) AS BIGINT) & 127, acc.s), "
-                "'s', acc.s + 7), acc -> acc.v)")
+HALF_BYTES = 5  # a varint is read in halves of this size: one for an int, two for a long
+
+
+def half_sql(token: str, half: int) -> str:
+    """Bytes of one half of a varint token (hex text) as a number, zeros standing in for missing ones."""
+    digits = 2 * HALF_BYTES
+    return f"CAST(conv(rpad(substring({token}, {digits * half + 1}, {digits}), {digits}, '0'), 16, 10) AS BIGINT)"
+
+
+def half_value_sql(half: str) -> str:
+    """The low 7 bits of each byte of ``half``, joined with the first byte lowest."""
+    return "(" + " | ".join(f"shiftleft(shiftright({half}, {8 * (HALF_BYTES - 1 - i)}) & 127, {7 * i})"
+                            for i in range(HALF_BYTES)) + ")"
 
 
 def decode_plan(body: str, schema_id: str, versions: list[RecordSchema],
@@ -77,14 +85,14 @@ def decode_plan(body: str, schema_id: str, versions: list[RecordSchema],
     ``body`` and ``schema_id`` name columns with the body hex and the writer
     id. Every field of the supported types is a varint (a union's branch
     index too), so the body is split once into varint tokens (``tokens``,
-    over column ``body``). ``match`` and ``values`` are then expressions over
+    over column ``body``). ``match`` and ``halves`` are then expressions over
     the token column ``tok``: the body is a valid encoding when the tokens
     tile it exactly and their number, lengths and branch indexes fit the
-    writer schema; ``values`` holds every token's unsigned value.
-    ``fields`` maps each field to SQL of its typed value over the value
-    array column ``vals``.
+    writer schema; ``halves`` names the columns that hold each field's token
+    as numbers. ``fields`` maps each field to SQL of its typed value over
+    those columns.
     """
-    tok, vals = f"{prefix}_tok", f"{prefix}_vals"
+    tok = f"{prefix}_tok"
     fields: dict[str, AvroField] = {}
     for v in versions:
         for f in v.fields:
@@ -119,13 +127,17 @@ def decode_plan(body: str, schema_id: str, versions: list[RecordSchema],
     tiled = f"size({tok}) > 0 AND array_join({tok}, '') = {body}"
     match = (f"coalesce({tiled} AND CASE {schema_id} {' '.join(ok_cases)} END, false)"
              if versions else "false")
-    typed = {}
+    typed, halves = {}, {}
     for name, field in fields.items():
-        n = f"try_element_at({vals}, CASE {schema_id} {' '.join(pos_cases[name])} END)"
+        token = f"try_element_at({tok}, CASE {schema_id} {' '.join(pos_cases[name])} END)"
+        low, high = f"{prefix}_low_{name}", f"{prefix}_high_{name}"
+        halves[low] = half_sql(token, 0)
         if field.type == "int":
-            m = f"({n} & 4294967295)"
+            m = f"({half_value_sql(low)} & 4294967295)"
             value = f"CAST(shiftright({m}, 1) ^ (-({m} & 1)) AS INT)"
         else:
+            halves[high] = half_sql(token, 1)
+            n = f"({half_value_sql(low)} | shiftleft({half_value_sql(high)}, {7 * HALF_BYTES}))"
             value = f"(shiftrightunsigned({n}, 1) ^ (-({n} & 1)))"
             if field.logical == "local-timestamp-millis":
                 value = millis_to_ntz_sql(value)
@@ -133,13 +145,13 @@ def decode_plan(body: str, schema_id: str, versions: list[RecordSchema],
                 value = millis_to_ts_sql(value)
         typed[name] = f"CAST({value} AS {spark_type(field)})"
     return {
-        "tok": tok, "vals": vals,
+        "tok": tok,
         # Bodies too long for any version are rejected without matching, which
         # also bounds the regular expression's work per row.
         "tokens": (f"CASE WHEN length({body}) <= {2 * longest} "
                    f"THEN regexp_extract_all({body}, '{VARINT_TOKEN}', 0) ELSE array() END"),
         "match": match,
-        "values": f"transform({tok}, t -> {_TOKEN_VALUE.format(t='t')})",
+        "halves": halves,
         "fields": typed,
     }
 

@@ -62,14 +62,13 @@ def decode_framed(df: DataFrame, versions: list[RecordSchema], value_col: str =
         "_framed": framed,
     })
     plan = decode_plan(_BODY, "schema_id", versions)
-    # The token and value arrays come out of one-row explodes: a filter on
+    # The tokens and their numbers come out of one-row explodes: a filter on
     # anything derived from them cannot be pushed below a generator, so the
     # tokenizing and decoding expressions run once per row, not once per use.
     out = out.select("*", F.explode(F.array(F.expr(plan["tokens"]))).alias(plan["tok"]))
-    checked = F.struct(F.expr(plan["match"]).alias("ok"), F.expr(plan["values"]).alias("vals"))
-    out = (out.select("*", F.explode(F.array(checked)).alias("_avro_checked"))
-              .withColumns({"_avro_match": F.col("_avro_checked.ok"),
-                            plan["vals"]: F.col("_avro_checked.vals")}))
+    checked = F.struct(F.expr(plan["match"]).alias("_avro_match"),
+                       *[F.expr(sql).alias(name) for name, sql in plan["halves"].items()])
+    out = out.select("*", F.explode(F.array(checked)).alias("_avro_checked")).select("*", "_avro_checked.*")
     field_cols = {}
     for name, sql in plan["fields"].items():
         field_cols[name] = f"_avro_v_{name}"

@@ -52,6 +52,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/eventide/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new table at ``path`` and read it back, so that later steps don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unless_missing(read: Callable[[], DataFrame]) -> DataFrame | None:
     """What ``read`` returns, or None when its path does not exist yet; any other error is raised."""
     try:
