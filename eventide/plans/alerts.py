@@ -17,10 +17,14 @@ from eventide.functions.avro import encode_framed
 from eventide.operators.joins import DEFAULT_BUCKET_SECONDS, asof_join, lookup_join
 from eventide.plans import devices as D
 from eventide.plans import telemetry as TT
+from eventide.session import run_dir, stored
+from eventide.sinks.log import publish
 from eventide.sources.registry import version_number
 from eventide.sources.tables import read_table
 
 ALERT_SUBJECT = "temperature-telemetry-critical-value"
+ALERT_TOPIC = "temperature-telemetry-critical-temperature"
+PIECE_OFFSETS = 1 << 20  # readings of one log partition further apart than this can be joined by different tasks
 HIGH_EXCESS = 5
 
 ALERT_COLUMNS = ["key", "partition", "offset", "id", "temperature", "temperature_threshold",
@@ -60,10 +64,25 @@ def alerts_from_snapshot(keyed: DataFrame, snapshot: DataFrame) -> DataFrame:
     return alerts.dropDuplicates(["topic", "partition", "offset"]).select(*ALERT_COLUMNS)
 
 
-def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for readings above their device's threshold in the current device table."""
-    keyed = TT.keyed_readings(spark, data_dir, dedupe=False)
-    return alerts_from_snapshot(keyed, D.device_snapshot(spark, data_dir))
+def snapshot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts by the current device table, which is stored first: Spark splits a hot key only next to a plain table."""
+    devices = stored(D.device_snapshot(spark, data_dir), f"{run_dir(spark, 'device_snapshot')}/devices")
+    return alerts_from_snapshot(TT.keyed_readings(spark, data_dir, dedupe=False), devices)
+
+
+def publish_alerts(spark: SparkSession, data_dir: str, alerts: DataFrame, topics: str | None = None) -> DataFrame:
+    """Append alerts to the alert topic under the reading's key, encoded with the registered schema; return them."""
+    folder = run_dir(spark, ALERT_TOPIC)
+    rows = stored(alerts, f"{folder}/rows")
+    schema = version_number(read_table(spark, data_dir, "schema_versions"), ALERT_SUBJECT, 1)
+    at = F.expr("timestamp_millis(timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', alert_timestamp))")
+    publish(rows.withColumn("timestamp", at), topics or folder, ALERT_TOPIC, key=F.col("key"), value=encode_framed(schema))
+    return rows
+
+
+def threshold_alerts(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Alerts for readings above their device's threshold in the current device table, appended to the alert topic."""
+    return publish_alerts(spark, data_dir, snapshot_alerts(spark, data_dir), topics)
 
 
 def readings_with_state(keyed: DataFrame, parsed_changes: DataFrame,
@@ -81,7 +100,8 @@ def readings_with_state(keyed: DataFrame, parsed_changes: DataFrame,
                        "temperature_threshold"))
     left = keyed.select("topic", "key", "partition", "offset", "timestamp", "id", "temperature")
     return asof_join(left, changes, "key", ["deleted", "temperature_threshold"],
-                     bucket_seconds=bucket_seconds)
+                     bucket_seconds=bucket_seconds,
+                     piece=F.xxhash64("partition", F.floor(F.col("offset") / PIECE_OFFSETS)))
 
 
 def alerts_asof(with_state: DataFrame) -> DataFrame:
@@ -92,18 +112,25 @@ def alerts_asof(with_state: DataFrame) -> DataFrame:
     return alerts.dropDuplicates(["topic", "partition", "offset"]).select(*ALERT_COLUMNS)
 
 
-def threshold_alerts_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts where each reading sees the device state current at its own time."""
-    keyed = TT.keyed_readings(spark, data_dir, dedupe=False)
+def history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts by the device state current at each reading's own time."""
+    keyed = TT.stored_keyed_readings(spark, data_dir, dedupe=False)
     return alerts_asof(readings_with_state(keyed, D.device_changes_parsed(spark, data_dir)))
 
 
+def threshold_alerts_asof(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Alerts where each reading sees the device state current at its own time, appended to the alert topic."""
+    return publish_alerts(spark, data_dir, history_alerts(spark, data_dir), topics)
+
+
 def missing_of(with_state: DataFrame, parsed_changes: DataFrame) -> DataFrame:
     """Readings that find no live device state, with why."""
     missing = (with_state.filter(F.col("state").isNull() | F.col("state.deleted"))
                .dropDuplicates(["topic", "partition", "offset"]))
     registered = (parsed_changes.filter(F.col("key").isNotNull() & (F.col("status") == F.lit(D.VALID)))
                   .select("key").distinct().withColumn("_registered", F.lit(True)))
+    # Stored, so that Spark can split a hot key of the readings.
+    registered = stored(registered, f"{run_dir(parsed_changes.sparkSession, 'registered_devices')}/keys")
     reason = (F.when(F.col("state").isNotNull(), F.lit(DELETED))
               .when(F.col("_registered").isNull(), F.lit(NEVER_REGISTERED))
               .otherwise(F.lit(NOT_YET_REGISTERED)))
@@ -113,20 +140,34 @@ def missing_of(with_state: DataFrame, parsed_changes: DataFrame) -> DataFrame:
 
 def missing_device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed readings the stream-table join loses: device never, not yet, or no longer registered."""
-    keyed = TT.keyed_readings(spark, data_dir, dedupe=False)
+    keyed = TT.stored_keyed_readings(spark, data_dir, dedupe=False)
     parsed = D.device_changes_parsed(spark, data_dir)
     return missing_of(readings_with_state(keyed, parsed), parsed)
 
 
 def alert_counts_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and level: number of as-of alerts, worst excess, first and last alert."""
-    return (threshold_alerts_asof(spark, data_dir)
+    return (history_alerts(spark, data_dir)
             .groupBy("key", "alert_level")
             .agg(F.count(F.lit(1)).alias("alerts"), F.max("excess").alias("max_excess"),
                  F.min("alert_timestamp").alias("first_alert"),
                  F.max("alert_timestamp").alias("last_alert")))
 
 
+def rollup_of(alerts: DataFrame) -> DataFrame:
+    """Alerts, warnings and highs per device and hour, with the worst excess."""
+    level = lambda name: F.count_if(F.col("alert_level") == F.lit(name))
+    hour = F.date_trunc("hour", F.col("alert_timestamp")).cast("timestamp_ntz")
+    return (alerts.groupBy("key", hour.alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("alerts"), level("WARNING").alias("warnings"), level("HIGH").alias("highs"),
+                 F.max("excess").alias("max_excess")))
+
+
+def alert_rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As-of alerts per device and hour, to see when a device runs hot."""
+    return rollup_of(history_alerts(spark, data_dir))
+
+
 def documents_of(alerts: DataFrame) -> DataFrame:
     """One JSON document per alert, for a document store."""
     doc = F.struct("id", "temperature", "temperature_threshold", "excess", "alert_level",
@@ -135,8 +176,11 @@ def documents_of(alerts: DataFrame) -> DataFrame:
 
 
 def alert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Threshold alerts as JSON documents keyed by the reading's position."""
-    return documents_of(threshold_alerts(spark, data_dir))
+    """Threshold alerts as JSON documents keyed by the reading's position, written as JSON lines too."""
+    folder = run_dir(spark, "alert_documents")
+    rows = stored(documents_of(snapshot_alerts(spark, data_dir)), f"{folder}/rows")
+    rows.select("document").write.text(f"{folder}/documents")
+    return rows
 
 
 def encode_alerts(alerts: DataFrame, schema) -> DataFrame:
@@ -148,7 +192,7 @@ def encode_alerts(alerts: DataFrame, schema) -> DataFrame:
 def alert_records_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold alerts encoded with version 1 of the registered alert schema."""
     schema = version_number(read_table(spark, data_dir, "schema_versions"), ALERT_SUBJECT, 1)
-    return encode_alerts(threshold_alerts(spark, data_dir), schema)
+    return encode_alerts(snapshot_alerts(spark, data_dir), schema)
 
 
 # ----------------------------------------------------------- sensor bound rules

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.operators.changelog import latest_by_key
+from eventide.session import run_dir, stored
 from eventide.sources.tables import read_table
 
 VALID = "valid"
@@ -102,8 +103,8 @@ def compact_of(log: DataFrame, order: str = "offset") -> DataFrame:
 
 
 def compact_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The device changelog as a compacted topic retains it."""
-    return compact_of(read_table(spark, data_dir, "device_changes"))
+    """The device changelog as a compacted topic retains it, written as a new log."""
+    return stored(compact_of(read_table(spark, data_dir, "device_changes")), f"{run_dir(spark, 'compact_devices')}/log")
 
 
 # Reference SQL (DuckDB) of compact_devices, for tests.

@@ -11,7 +11,7 @@ from eventide.functions.headers import append_header
 from eventide.functions.keyhash import key_partition, murmur2
 from eventide.operators.changelog import latest_by_key
 from eventide.operators.scans import running_count
-from eventide.sinks.log import write_log
+from eventide.session import run_dir, stored
 from eventide.sources.log import distinct_records, start_offset_filter
 from eventide.sources.offsets import OffsetStore
 from eventide.sources.tables import BINARY_LOG_SCHEMA, read_table
@@ -149,14 +149,8 @@ def compact_log_of(log: DataFrame) -> DataFrame:
 
 
 def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The telemetry log as a compacted topic retains it."""
-    return compact_log_of(telemetry_log(spark, data_dir))
-
-
-def write_compacted(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
-    """Compact the telemetry log into a new log folder and read it back."""
-    write_log(compact_log(spark, data_dir), output_path)
-    return spark.read.schema(BINARY_LOG_SCHEMA).parquet(output_path)
+    """The telemetry log as a compacted topic retains it, written as a new log."""
+    return stored(compact_log_of(telemetry_log(spark, data_dir)), f"{run_dir(spark, 'compact_log')}/log")
 
 
 # Reference SQL (DuckDB) of partition_offsets, for tests.

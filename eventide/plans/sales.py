@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import run_dir, unless_missing
+from eventide.session import run_dir, stored, unless_missing
 from eventide.sinks.tables import Column as TableColumn
 from eventide.sinks.tables import ParquetTable, TableSpec
 from eventide.sources.log import distinct_records
@@ -173,5 +173,5 @@ def summary_of(table_rows: DataFrame, size: str = "1 hour") -> DataFrame:
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly sales per category from the loaded sales table."""
-    return summary_of(sales_load(spark, data_dir))
+    """Hourly sales per category from the loaded sales table, written as a table of their own."""
+    return stored(summary_of(sales_load(spark, data_dir)), f"{run_dir(spark, 'sales_summary')}/summary")

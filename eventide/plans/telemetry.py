@@ -12,17 +12,29 @@ so streaming jobs reuse them unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.avro import encode_framed
 from eventide.functions.headers import last_header_text
 from eventide.operators.changelog import latest_by_key
 from eventide.operators.contracts import READING, TOMBSTONE, conform, decode_framed
+from eventide.plans.users import spec_from_schema
+from eventide.session import run_dir, stored
+from eventide.sinks.log import publish
+from eventide.sinks.tables import ParquetTable
 from eventide.sources.log import distinct_records
 from eventide.sources.registry import RecordSchema, subject_versions
 from eventide.sources.tables import read_table
 
 SUBJECT = "temperature-telemetry-value"
+HOT_TOPIC = "temperature-telemetry-high-temperature"
+COOL_TOPIC = "temperature-telemetry-low-temperature"
+JSON_TOPIC = "temperature-telemetry-json"
+TABLE = "temperature_telemetry"
 HOT_THRESHOLD = 30  # readings at or above this are hot, below are cool
 
 READING_COLUMNS = ["key", "partition", "offset", "timestamp", "schema_id", "version",
@@ -69,14 +81,29 @@ def readings(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFra
 
 
 def keyed_readings(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    return readings(spark, data_dir, dedupe=dedupe).filter(F.col("key").isNotNull())
+    keyed = readings(spark, data_dir, dedupe=False).filter(F.col("key").isNotNull())
+    return distinct_records(keyed) if dedupe else keyed
+
+
+def stored_keyed_readings(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Keyed readings decoded once, for jobs that read them several times."""
+    rows = keyed_readings(spark, data_dir, dedupe).select("topic", "key", "partition", "offset", "timestamp", "id",
+                                                          "temperature")
+    return stored(rows, f"{run_dir(spark, 'keyed_readings')}/rows")
 
 
 # ------------------------------------------------------------------ decoding
 
 def telemetry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings of every writer version, with envelope metadata and client."""
-    return readings(spark, data_dir).select(*READING_COLUMNS)
+    """Typed readings of every writer version, with envelope metadata and client.
+
+    Records that can't be decoded go to the run's ``quarantine`` table with the reason.
+    """
+    folder = run_dir(spark, "telemetry_decode")
+    decoded = decoded_log(spark, data_dir)
+    rows = stored(distinct_records(decoded.filter(F.col("status") != F.lit(TOMBSTONE))), f"{folder}/decoded")
+    rejects_of(rows).write.parquet(f"{folder}/quarantine")
+    return readings_of(rows, dedupe=False).select(*READING_COLUMNS)
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:
@@ -119,14 +146,32 @@ def cool_of(readings_df: DataFrame) -> DataFrame:
     return readings_df.filter(F.col("key").isNotNull() & (F.col("temperature") < F.lit(HOT_THRESHOLD)))
 
 
-def hot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading at or above 30 degrees, keyless ones included."""
-    return hot_of(readings(spark, data_dir)).select(*FORWARD_COLUMNS)
+def forward(spark: SparkSession, data_dir: str, pick: Callable[[DataFrame], DataFrame], topic: str,
+            topics: str | None = None) -> DataFrame:
+    """Append the picked readings' records, unchanged, to ``topic``; return the readings.
 
+    ``topics`` is the folder that holds the topics, by default a new one. The
+    numbers of landed records read and of records forwarded are logged.
+    """
+    folder = run_dir(spark, topic)
+    read, sent = Observation("read"), Observation("forwarded")
+    log = read_table(spark, data_dir, "telemetry_records").observe(read, F.count(F.lit(1)).alias("records"))
+    picked = pick(readings_of(decode_records(log, telemetry_versions(spark, data_dir), keep_raw=True), dedupe=False))
+    rows = stored(distinct_records(picked).select(*FORWARD_COLUMNS, "raw_key", "raw_value", "headers")
+                  .observe(sent, F.count(F.lit(1)).alias("records")), f"{folder}/rows")
+    publish(rows, topics or folder, topic, key=F.col("raw_key"), value=F.col("raw_value"), headers=F.col("headers"))
+    logging.getLogger(__name__).info("%s: %d records read, %d forwarded", topic, read.get["records"], sent.get["records"])
+    return rows.select(*FORWARD_COLUMNS)
+
+
+def hot_readings(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Every reading at or above 30 degrees, keyless ones included, forwarded to the hot topic."""
+    return forward(spark, data_dir, hot_of, HOT_TOPIC, topics)
 
-def cool_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every keyed reading below 30 degrees, as the cool-device topic receives it."""
-    return cool_of(readings(spark, data_dir)).select(*FORWARD_COLUMNS)
+
+def cool_updates(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Every keyed reading below 30 degrees, forwarded to the cool-device topic."""
+    return forward(spark, data_dir, cool_of, COOL_TOPIC, topics)
 
 
 def table_records(decoded: DataFrame) -> DataFrame:
@@ -164,12 +209,58 @@ def last_cool_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ re-encoding
 
-def telemetry_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings as plain JSON text for schemaless consumers (null fields omitted)."""
+def telemetry_json_lines(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Readings as plain JSON text for schemaless consumers (null fields omitted), appended to a text topic."""
     r = readings(spark, data_dir)
     doc = F.struct(F.col("id"), F.col("temperature"), F.col("humidity"),
                    F.date_format(F.col("read_at"), "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("read_at"))
-    return r.select("partition", "offset", "key", F.to_json(doc).alias("json"))
+    folder = run_dir(spark, JSON_TOPIC)
+    rows = stored(r.select("partition", "offset", "key", F.to_json(doc).alias("json"), "timestamp"), f"{folder}/rows")
+    publish(rows, topics or folder, JSON_TOPIC, key=F.col("key"), value=F.col("json"))
+    return rows.drop("timestamp")
+
+
+def upgrade_of(decoded: DataFrame, writers: list[RecordSchema]) -> DataFrame:
+    """Readings and tombstones as log records, each value framed under the newest version."""
+    newest = writers[-1]
+    kept = decoded.filter(F.col("status").isin(READING, TOMBSTONE))
+    envelope = [F.col(c) for c in ("topic", "partition", "offset", "timestamp", "timestampType", "headers")]
+    fields = kept.select("status", F.col("raw_key").alias("key"), *envelope, *conform(kept, newest, writers))
+    value = F.when(F.col("status") == F.lit(READING), encode_framed(newest)).alias("value")
+    return fields.select("key", value, *envelope)
+
+
+def telemetry_log_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telemetry log rewritten under the newest schema version, so that older ones can be retired.
+
+    Records that can't be decoded stay out and go to the run's ``quarantine`` table with the reason.
+    """
+    folder = run_dir(spark, "telemetry_log_upgrade")
+    decoded = stored(distinct_records(decoded_log(spark, data_dir, keep_raw=True)), f"{folder}/decoded")
+    rejects_of(decoded).write.parquet(f"{folder}/quarantine")
+    return stored(upgrade_of(decoded, telemetry_versions(spark, data_dir)), f"{folder}/log")
+
+
+# ------------------------------------------------------------------ table load
+
+def load_readings(spark: SparkSession, rows: DataFrame, versions: list[RecordSchema], location: str) -> DataFrame:
+    """Append readings to the table at ``location``, version by version; return the table.
+
+    The table is created from the first version. Each later one adds its new
+    fields as nullable columns, and rows of older writers hold null there.
+    """
+    table = ParquetTable(spark, location)
+    for version in versions:
+        table.evolve(spec_from_schema(version, TABLE))
+        table.append(rows.filter(F.col("version") == F.lit(version.version)).select(*version.field_names))
+    return table.read()
+
+
+def telemetry_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of all writer versions in one table that grew with the schema."""
+    folder = run_dir(spark, "telemetry_table_load")
+    rows = stored(readings(spark, data_dir), f"{folder}/rows")
+    return load_readings(spark, rows, telemetry_versions(spark, data_dir), f"{folder}/{TABLE}")
 
 
 def client_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

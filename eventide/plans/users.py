@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.changelog import latest_by_key
+from eventide.session import run_dir
 from eventide.sinks.tables import Column, ParquetTable, TableSpec, constraint_reason, table_name
 from eventide.sources.log import distinct_records
 from eventide.sources.registry import latest_version, version_number
@@ -66,23 +67,22 @@ def users_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users topic loaded into an auto-created users table, one row per record."""
-    return users_load_rows(spark, data_dir)
+    """Users topic loaded into a users table created from the schema, one row per record; rejects go to quarantine."""
+    folder = run_dir(spark, "users_load")
+    schema = version_number(read_table(spark, data_dir, "schema_versions"), SUBJECT, 1)
+    return load_users(spark, user_records(spark, data_dir), f"{folder}/{TOPIC}", f"{folder}/quarantine",
+                      spec_from_schema(schema, TOPIC))
 
 
-def users_v2_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the users topic read at its latest version (registration time as a timestamp)."""
+def users_v2_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users topic at its latest schema version (registration time as a timestamp), loaded into ``users_v2``."""
+    folder = run_dir(spark, "users_v2_load")
     schema = latest_version(read_table(spark, data_dir, "schema_versions"), SUBJECT)
     spec = spec_from_schema(schema, table_name(V2_TEMPLATE, TOPIC))
     rt_field = schema.field("registertime")
     rt = (F.timestamp_millis(F.col("registertime")) if rt_field.logical == "timestamp-millis"
           else F.col("registertime"))
-    return accepted_users(checked_users(user_records(spark, data_dir), spec, rt))
-
-
-def users_v2_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users topic at its latest schema version, loaded into ``users_v2``."""
-    return users_v2_rows(spark, data_dir)
+    return load_users(spark, user_records(spark, data_dir), f"{folder}/{spec.name}", f"{folder}/quarantine", spec, rt)
 
 
 def newest_of(rows: DataFrame, k: int = 10) -> DataFrame:

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from eventide.operators.windows import (DEFAULT_GRACE_MINUTES, ONE_MINUTE, is_late, running_window_max,
                                         tumbling_max, with_stream_time, with_window)
 from eventide.plans import telemetry as TT
+from eventide.session import run_dir, stored
+from eventide.sinks.log import publish
+
+MAX_TOPIC = "temperature-telemetry-max"
 
 
 def windowed_readings(keyed: DataFrame, size: str = ONE_MINUTE,
@@ -29,29 +33,30 @@ def window_max_of(keyed: DataFrame, size: str = ONE_MINUTE,
     return tumbling_max(kept, ["key"], "temperature", seed=0, out="max_temperature")
 
 
-def window_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_max(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
     """Zero-seeded max temperature per key and minute; late records dropped.
 
     Copies landed twice change neither a maximum nor a stream time, so the
-    readings are not deduplicated first.
+    readings are not deduplicated first. Each maximum is appended to the
+    topic of maxima as decimal text under its key, in the order of windows.
     """
-    return window_max_of(TT.keyed_readings(spark, data_dir, dedupe=False))
-
-
-def window_max_wire(result: DataFrame) -> DataFrame:
-    """The output topic's projection: key and the maximum as decimal text."""
-    return result.select("key", F.col("max_temperature").cast("string").alias("value"))
+    folder = run_dir(spark, MAX_TOPIC)
+    rows = stored(window_max_of(TT.stored_keyed_readings(spark, data_dir, dedupe=False)), f"{folder}/rows")
+    placed = rows.withColumns({"timestamp": F.col("window_start"), "partition": F.hash("key"),
+                               "offset": F.unix_millis("window_start")})
+    publish(placed, topics or folder, MAX_TOPIC, key=F.col("key"), value=F.col("max_temperature").cast("string"))
+    return rows
 
 
 def window_running_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running maximum after each kept reading, before any merging of updates."""
-    kept = windowed_readings(TT.keyed_readings(spark, data_dir)).filter(~F.col("late"))
+    kept = windowed_readings(TT.stored_keyed_readings(spark, data_dir)).filter(~F.col("late"))
     out = running_window_max(kept, ["key"], "temperature", ["timestamp", "partition", "offset"])
     return out.select("key", "window_start", "partition", "offset", "running_max")
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed readings the windowed aggregate drops for arriving after the grace period."""
-    timed = windowed_readings(TT.keyed_readings(spark, data_dir))
+    timed = windowed_readings(TT.stored_keyed_readings(spark, data_dir))
     return (timed.filter(F.col("late"))
             .select("key", "partition", "offset", "timestamp", "window_start", "stream_time"))

@@ -1,8 +1,6 @@
 """Writing log folders: the Parquet equivalent of producing to a topic.
 
-:func:`write_log` stores records that already have their positions (a
-compacted log keeps its original offsets). :func:`append_to_topic` produces
-new records: each goes to the partition a keyed producer would choose (or a
+Each new record goes to the partition a keyed producer would choose (or a
 given one), and offsets continue from the folder's end offsets, numbered in
 the order of the records' source positions. Numbering uses the block-wise
 running count, so no partition is ever processed by a single task.
@@ -10,22 +8,17 @@ running count, so no partition is ever processed by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.keyhash import key_partition, murmur2
 from eventide.operators.scans import running_count
 from eventide.session import unless_missing
-from eventide.sources.tables import BINARY_LOG_SCHEMA
+from eventide.sources.tables import BINARY_LOG_SCHEMA, HEADERS_TYPE
 
 ENVELOPE = [f.name for f in BINARY_LOG_SCHEMA.fields]
 
 
-def write_log(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write records that already carry their topic, partition and offset."""
-    df.write.mode(mode).parquet(path)
-
-
 def end_offsets(spark: SparkSession, path: str) -> DataFrame:
     """Next offset per partition of a log folder (empty if it does not exist yet)."""
     existing = unless_missing(lambda: spark.read.schema(BINARY_LOG_SCHEMA).parquet(path))
@@ -57,3 +50,18 @@ def append_to_topic(spark: SparkSession, records: DataFrame, path: str, topic: s
            .select("key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp",
                    F.lit(0).alias("timestampType"), "headers"))
     out.write.mode("append").parquet(path)
+
+
+def publish(rows: DataFrame, topics: str, topic: str, *, key: Column, value: Column,
+            headers: Column | None = None) -> None:
+    """Append one record per row to ``topic``, a folder under ``topics``.
+
+    ``rows`` have the ``timestamp``, ``partition`` and ``offset`` of the record
+    they come from; new offsets follow those positions. They are read more than
+    once, so they should be stored.
+    """
+    headers = F.lit(None) if headers is None else headers
+    records = rows.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"), "timestamp",
+                          headers.cast(HEADERS_TYPE).alias("headers"), F.col("partition").alias("source_partition"),
+                          F.col("offset").alias("source_offset"))
+    append_to_topic(rows.sparkSession, records, f"{topics}/{topic}", topic)

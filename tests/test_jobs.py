@@ -44,7 +44,7 @@ def test_every_job_runs(spark, request, folder):
     data = request.getfixturevalue(folder)
     for name, job in JOBS.items():
         df = job(spark, data)
-        assert df.count() >= 0, name
+        assert df.count() > 0, name
 
 
 def _count(df):
