@@ -89,15 +89,15 @@ def unpack_rows(packed: bytes) -> pa.Table:
     return pa.ipc.open_stream(packed).read_all()
 
 
-def blocks(batches, column: str):
-    """Batches cut so that a block's texts stay near BLOCK_BYTES; one longer text is a block."""
+def blocks(batches, column: str, most: int = BLOCK_BYTES):
+    """Batches cut so that a block's texts stay near ``most`` bytes; one longer text is a block."""
     for batch in batches:
         sizes = np.cumsum([0 if x is None else x for x in
                            pa.compute.binary_length(batch.column(column)).to_pylist()] or [0])
         start = 0
         while start < batch.num_rows:
             base = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, base + BLOCK_BYTES, "right")))
+            end = max(start + 1, int(np.searchsorted(sizes, base + most, "right")))
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([c]) for c in batch.slice(start, end - start).columns], schema=batch.schema)
             start = end
