@@ -1,7 +1,7 @@
 """Document fingerprints that add up: a homomorphic hash of a text's paragraphs.
 
-Every paragraph is cut into pairs of words, and each pair is hashed to a wide vector of bits. The
-fingerprint is the sum of these vectors, each component modulo 2^60. So the order of paragraphs
+Every two neighbouring words of a line are a piece, as is a line's only word, and each piece is hashed
+to a wide vector of bits. So an added or missing word changes only the pieces beside it. The fingerprint is the sum of these vectors, each component modulo 2^60. So the order of paragraphs
 doesn't matter, a paragraph is added or taken out by adding or subtracting its own fingerprint, and
 texts that share most of their paragraphs have similar vectors. Only built-in SQL functions run.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PIECE = r"[^ \t-\r]+(?:[ \t]+[^ \t-\r]+)?"  # two words of one line
+# Group 1 has two words of one line, or its only one. Of these the first is passed, and the second too if it ends the line.
+PIECE = r"(?=([^ \t-\r]+(?:[ \t]+[^ \t-\r]+)?))[^ \t-\r]++(?:[ \t]+[^ \t-\r]++(?![ \t]+[^ \t-\r]))?"
 COMPONENTS = 20
 COUNTER_BITS = 20
 COUNTERS = sum(1 << at for at in range(0, 60, COUNTER_BITS))  # a component holds three counters
@@ -28,7 +29,7 @@ def fingerprints(docs: DataFrame, keys: list[str], texts: list[str]) -> DataFram
     """
     rows = docs.select(*keys, F.explode(F.array(*[F.struct(F.lit(i).alias("of"), F.col(t).alias("text"))
                                                   for i, t in enumerate(texts)])).alias("part"))
-    pieces = rows.select(*keys, "part.of", F.explode_outer(F.regexp_extract_all("part.text", F.lit(PIECE), F.lit(0))).alias("piece"))
+    pieces = rows.select(*keys, "part.of", F.explode_outer(F.regexp_extract_all("part.text", F.lit(PIECE), F.lit(1))).alias("piece"))
     hashed = pieces.select(*keys, "of", F.when(F.col("piece").isNotNull(), F.xxhash64("piece")).alias("hash"))
 
     def total(of: int, value: Column) -> Column:

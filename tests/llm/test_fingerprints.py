@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from eventide.llm import fingerprints
 
 
+def plain_pieces(text: str) -> list[str]:
+    pieces = []
+    for line in re.split(r"[\n-\r]", text):
+        words = list(re.finditer(r"[^ \t]+", line))
+        pieces += [line[a.start():b.end()] for a, b in zip(words, words[1:])] or [w[0] for w in words]
+    return pieces
+
+
 def plain_sum(text: str) -> list[int]:
-    hashes = [xxhash.xxh64_intdigest(p.encode(), 42) for p in re.findall(r"[^ \t-\r]+(?:[ \t]+[^ \t-\r]+)?", text, re.A)]
+    hashes = [xxhash.xxh64_intdigest(p.encode(), 42) for p in plain_pieces(text)]
     counter = lambda bit: sum(h >> bit & 1 for h in hashes)
     return [len(hashes), *(sum(counter(b + at) << at for at in (0, 20, 40)) for b in range(20))]
 
@@ -39,6 +47,12 @@ def test_likeness_follows_shared_text(spark):
         assert abs(r.near - (1 - r.n / 100)) < 0.3 and (r.n or r.near == 1.0)
 
 
+def test_likeness_outlasts_an_inserted_word(spark):
+    line = " ".join(str(n * n) for n in range(1000))
+    both = fingerprints.fingerprints(spark.createDataFrame([(1, line, f"new {line}")], "n long, a string, b string"), ["n"], ["a", "b"])
+    assert both.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] > 0.95
+
+
 def test_edits_of_all_documents(spark):
     rng = random.Random(9)
     texts = {i: "".join(rng.choices("ab \né😀", k=rng.randint(0, 90))) for i in rng.sample(range(5000), 300)}
