@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # Group 1 has two words of one line, or its only one. Of these the first is passed, and the second too if it ends the line.
 PIECE = r"(?=([^ \t-\r]+(?:[ \t]+[^ \t-\r]+)?))[^ \t-\r]++(?:[ \t]+[^ \t-\r]++(?![ \t]+[^ \t-\r]))?"
-COMPONENTS = 20
-COUNTER_BITS = 20
-COUNTERS = sum(1 << at for at in range(0, 60, COUNTER_BITS))  # a component holds three counters
+COMPONENTS = 30
+COUNTER_BITS = 30  # no text that Spark can hold has 2^30 pieces
+COUNTERS = sum(1 << at for at in range(0, 60, COUNTER_BITS))  # a component holds two counters
 WHOLE = (1 << 60) - 1
 NEIGHBOURS = 512
 
@@ -55,7 +55,7 @@ def likeness(a: Column, b: Column) -> Column:
     """About the share of common pieces, 0 to 1; 1 for equal fingerprints.
 
     It is the cosine of the counters when a set bit counts as +1 and a clear one as -1, which has an
-    error of about 0.13. It is meant for texts of up to a million pieces, which the counters can hold.
+    error of about 0.13.
     """
     def centred(v: Column) -> Column:
         counter = lambda x, at: (2 * F.shiftright(x, at).bitwiseAND(F.lit((1 << COUNTER_BITS) - 1)) - v[0]).cast("double")

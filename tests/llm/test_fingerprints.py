@@ -22,7 +22,7 @@ def plain_pieces(text: str) -> list[str]:
 def plain_sum(text: str) -> list[int]:
     hashes = [xxhash.xxh64_intdigest(p.encode(), 42) for p in plain_pieces(text)]
     counter = lambda bit: sum(h >> bit & 1 for h in hashes)
-    return [len(hashes), *(sum(counter(b + at) << at for at in (0, 20, 40)) for b in range(20))]
+    return [len(hashes), *(sum(counter(b + at) << at for at in (0, 30)) for b in range(30))]
 
 
 def test_sum_of_hashed_paragraphs(spark):
@@ -53,6 +53,16 @@ def test_likeness_outlasts_an_inserted_word(spark):
     assert both.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] > 0.95
 
 
+def test_likeness_of_texts_of_millions_of_pieces(spark):
+    lines = "concat(repeat('a b\n', 1500000), repeat('c d\n', {}))"
+    docs = spark.range(1).selectExpr("id", lines.format(0) + " AS a", lines.format(1500000) + " AS b")
+    both = fingerprints.fingerprints(docs, ["id"], ["a", "b"])
+    ones = [[2 * (xxhash.xxh64_intdigest(p, 42) >> bit & 1) - 1 for bit in range(60)] for p in (b"a b", b"c d")]
+    total = [x + y for x, y in zip(*ones)]
+    cosine = sum(x * y for x, y in zip(ones[0], total)) / (60 * sum(y * y for y in total)) ** 0.5
+    assert abs(both.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] - cosine) < 1e-9
+
+
 def test_edits_of_all_documents(spark):
     rng = random.Random(9)
     texts = {i: "".join(rng.choices("ab \né😀", k=rng.randint(0, 90))) for i in rng.sample(range(5000), 300)}
