@@ -51,3 +51,21 @@ def running_count(df: DataFrame, groups: Sequence[str], position: str, out: str,
     joined = with_block.join(carry, on=[*groups, "_block"], how="left")
     return (joined.withColumn(out, (F.row_number().over(inside) - 1 + F.col("_carry")).cast("bigint"))
             .drop("_block", "_carry"))
+
+
+def running_sum(df: DataFrame, groups: Sequence[str], position: str, value: str, out: str,
+                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same group before each row.
+
+    ``position`` must be unique within a group; blocks are cut on it.
+    """
+    groups = list(groups)
+    with_block = df.withColumn("_block", F.floor(F.col(position) / F.lit(block_size)).cast("bigint"))
+    totals = with_block.groupBy(*groups, "_block").agg(F.sum(value).alias("_block_sum"))
+    before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*groups, "_block", F.coalesce(F.sum("_block_sum").over(before), F.lit(0)).alias("_carry"))
+    inside = (Window.partitionBy(*groups, "_block").orderBy(position)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    joined = with_block.join(carry, on=[*groups, "_block"], how="left")
+    return (joined.withColumn(out, (F.coalesce(F.sum(value).over(inside), F.lit(0)) + F.col("_carry")).cast("bigint"))
+            .drop("_block", "_carry"))
