@@ -13,64 +13,65 @@ Only the histogram, the patterns and at most ``STEPS`` sums reach the driver.
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from eventide.llm.bpe import blocks, words_of
+from eventide.llm.bpe import SPLIT, blocks, load_ranks, words_of
 from eventide.llm.cutting_stock import patterns
 from eventide.operators.scans import running_count, running_sum
 from eventide.session import run_dir, stored
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 END = 1  # id after each document
 ROOM = 2048
 CLASS = 8  # tokens
 STEPS = 1000
 BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+
+
+class Words(dict):
+    """Little-endian 32-bit ids of words that follow ``before``, encoded when first asked for."""
+
+    def __init__(self, bpe: tiktoken.Encoding, before: str):
+        super().__init__()
+        self._bpe, self._before = bpe, before
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = array("I", self._bpe.encode_ordinary(self._before + word)).tobytes()
+        return ids
 
 
 class TextEncoder:
-    """Little-endian 32-bit ids of a text; each word is encoded once while it is remembered."""
-
-    def __init__(self, tokenizer: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], words: list[str], before: str) -> None:
-        new = list(set(words).difference(known))
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list(set(words))
-        found = self._tokenizer.encode_batch([before + w for w in new], add_special_tokens=False)
-        known.update(zip(new, (np.array(f.ids, "<u4").tobytes() for f in found)))
+    """Ids of a text; each word is encoded once while it is remembered."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._first, self._later = Words(bpe, ""), Words(bpe, " ")
 
     def __call__(self, text: str) -> bytes:
+        for known in (self._first, self._later):
+            if len(known) > CACHED_WORDS:
+                known.clear()
         head, rest = words_of(text)
-        self._learn(self._first, head, "")
-        self._learn(self._later, rest, " ")
         return b"".join([*map(self._first.__getitem__, head), *map(self._later.__getitem__, rest)])
 
 
-def segments(docs: DataFrame, tokenizer: str, text: str = "text", room: int = ROOM, end: int = END) -> DataFrame:
+def segments(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", room: int = ROOM, end: int = END) -> DataFrame:
     """Each document's ids and the end id, cut every ``room`` tokens: row, doc_tokens, start, ids.
 
-    ``tokenizer`` is the JSON text of a tokenizer. ``row`` holds the columns of ``docs`` but the text. Null
-    and empty texts have the end id only.
+    ``row`` holds the columns of ``docs`` but the text. Null and empty texts have the end id only.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     carried = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("row"), F.col(text).alias("text"))
     last = np.array([end], "<u4").tobytes()
 
     def run(batches):
-        # Python workers already use every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = TextEncoder(shared.value)
         for block in blocks(batches, "text", BLOCK_BYTES):
             owner, tokens, starts, ids = [], [], [], []
@@ -175,7 +176,7 @@ def layout(tails: DataFrame, folder: str, room: int = ROOM) -> tuple[DataFrame,
     return whole.unionByName(cut_into(loose, gaps, room)), keep + full + len(ends)
 
 
-def pack(docs: DataFrame, tokenizer: str, folder: str, text: str = "text", room: int = ROOM, end: int = END) -> DataFrame:
+def pack(docs: DataFrame, ranks: dict[bytes, int], folder: str, text: str = "text", room: int = ROOM, end: int = END) -> DataFrame:
     """Documents as pieces of sequences: row, doc_tokens, start, length, ids, sequence_id, offset.
 
     ``row`` holds the document's columns but its text, so no name can clash. Every id of a document and its
@@ -183,7 +184,7 @@ def pack(docs: DataFrame, tokenizer: str, folder: str, text: str = "text", room:
     little-endian unsigned 32-bit integers. Sequence numbers tell sequences apart and may leave numbers out.
     Steps are stored in the new folder ``folder``. ``room`` is a power of two.
     """
-    parts = stored(segments(docs, tokenizer, text, room, end).withColumn("length", F.length("ids") / 4)
+    parts = stored(segments(docs, ranks, text, room, end).withColumn("length", F.length("ids") / 4)
                    .withColumn("length", F.col("length").cast("long")).withColumn("id", F.monotonically_increasing_id()),
                    f"{folder}/segments")
     tails = parts.filter(F.col("length") < room)
@@ -198,10 +199,9 @@ def pack(docs: DataFrame, tokenizer: str, folder: str, text: str = "text", room:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of 2048 tokens, by the tokenizer file of the folder TOKENIZER_DIR."""
+    """All documents in sequences of 2048 tokens, by the rank file of the folder TOKENIZER_DIR."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-        tokenizer = file.read()
-    pieces = pack(docs, tokenizer, run_dir(spark, "packed_documents"))
+    ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    pieces = pack(docs, ranks, run_dir(spark, "packed_documents"))
     return pieces.select("row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")

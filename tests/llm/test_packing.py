@@ -10,21 +10,23 @@ import pytest
 from tokenizers import Tokenizer
 
 from eventide.llm import cutting_stock, packing
+from eventide.llm.bpe import load_ranks
 
 
 @pytest.fixture(scope="module")
-def tokenizer() -> str:
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as file:
-        return file.read()
+def tokenizer() -> Tokenizer:
+    """The tokenizer that the rank file stands for."""
+    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found.encode_special_tokens = True
+    return found
 
 
 def check(spark, tokenizer, texts: list, rows: list | None = None):
     """Pack, join every document's pieces again, and return the padding and the documents cut."""
     df = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "n long, text string, start string")
     folder = tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir")) + "/run"
-    pieces = packing.pack(df, tokenizer, folder).collect()
-    plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
+    ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE))
+    pieces = packing.pack(df, ranks, folder).collect()
     docs, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
         docs[p.row.n].append(p)
@@ -34,7 +36,7 @@ def check(spark, tokenizer, texts: list, rows: list | None = None):
     for n, parts in docs.items():
         parts.sort(key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p.ids for p in parts), "<u4").tolist()
-        assert ids == plain.encode(texts[n] or "", add_special_tokens=False).ids + [packing.END]
+        assert ids == tokenizer.encode(texts[n] or "", add_special_tokens=False).ids + [packing.END]
         assert [p.start for p in parts] == np.cumsum([0, *[p.length for p in parts[:-1]]]).tolist()
         assert {p.doc_tokens for p in parts} == {len(ids)}
     padding = 0
