@@ -13,7 +13,7 @@ from eventide.operators.changelog import latest_by_key
 from eventide.operators.scans import running_count
 from eventide.session import run_dir, stored
 from eventide.sources.log import distinct_records, start_offset_filter
-from eventide.sources.offsets import OffsetStore
+from eventide.sources.offsets import NamedReader
 from eventide.sources.tables import BINARY_LOG_SCHEMA, read_table
 
 ENVELOPE = [f.name for f in BINARY_LOG_SCHEMA.fields]
@@ -56,26 +56,34 @@ def replay_of(log: DataFrame, starts: Mapping[int, int] | None = None,
     return distinct_records(log.filter(cond)).select(*REPLAY_COLUMNS)
 
 
-def log_replay(spark: SparkSession, data_dir: str, starts: Mapping[int, int] | None = None,
-               default_start: int | None = 1000) -> DataFrame:
-    """The telemetry log replayed from ``starts``, or from ``default_start`` of every partition without them."""
-    return replay_of(telemetry_log(spark, data_dir), starts, default_start if starts is None else None)
+def replay_next(log: DataFrame, reader: NamedReader, starts: Mapping[int, int] | None = None,
+                default_start: int | None = None) -> DataFrame:
+    """Deliver what ``reader`` has not seen yet and commit its next offsets with it.
+
+    On its first run it begins at ``starts`` and ``default_start``, as :func:`replay_of` does.
+    """
+    def unseen(position: dict | None) -> DataFrame:
+        if position is None:
+            return replay_of(log, starts, default_start)
+        return replay_of(log, {int(p): o for p, o in position.items()})
 
+    def next_offsets(position: dict | None, delivered: DataFrame) -> dict:
+        ends = delivered.groupBy("partition").agg((F.max("offset") + 1).alias("next")).collect()
+        first = {str(p): int(o) for p, o in (starts or {}).items()}
+        return {**(position or first), **{str(r["partition"]): r["next"] for r in ends}}
 
-def replay_named(spark: SparkSession, log: DataFrame, reader: str, offsets_root: str,
-                 output_path: str) -> DataFrame:
-    """Deliver what reader ``reader`` has not seen yet, then commit its position.
+    return reader.run(unseen, next_offsets)
+
+
+def log_replay(spark: SparkSession, data_dir: str, starts: Mapping[int, int] | None = None,
+               default_start: int | None = 1000, reader: str = "replay", readers: str | None = None) -> DataFrame:
+    """The telemetry log replayed from ``starts``, or from ``default_start`` of every partition without them.
 
-    The delivery is written to ``output_path`` first; the new position is
-    stored only after that write succeeded. Returns the delivered records.
+    The named reader's position is kept in the folder ``readers``; running it again there delivers only
+    what is new. By default the folder is a new one.
     """
-    store = OffsetStore(spark, offsets_root)
-    previous = store.load(reader)
-    delivered = replay_of(log, previous)
-    delivered.write.mode("errorifexists").parquet(output_path)
-    written = spark.read.parquet(output_path)
-    store.commit(reader, written, previous)
-    return written
+    named = NamedReader(spark, readers or run_dir(spark, "log_replay"), reader)
+    return replay_next(telemetry_log(spark, data_dir), named, starts, default_start if starts is None else None)
 
 
 def key_partitions_of(log: DataFrame, partitions: int = 3) -> DataFrame:

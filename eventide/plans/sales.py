@@ -18,6 +18,7 @@ from eventide.session import run_dir, stored, unless_missing
 from eventide.sinks.tables import Column as TableColumn
 from eventide.sinks.tables import ParquetTable, TableSpec
 from eventide.sources.log import distinct_records
+from eventide.sources.offsets import NamedReader
 from eventide.sources.tables import read_table
 
 SALES_TABLE = TableSpec("sales_transactions", (
@@ -128,36 +129,21 @@ def incremental_of(table_rows: DataFrame, last, bound) -> DataFrame:
     return picked.select(F.col("transaction_id").alias("key"), *SALES_COLUMNS)
 
 
-def incremental_sales_read(spark: SparkSession, data_dir: str, last: str = "2026-03-10 00:00:00",
-                           bound: str = "2026-03-11 00:00:00") -> DataFrame:
-    """Sales table rows stamped after ``last`` up to and including ``bound`` (UTC)."""
-    return incremental_of(sales_load(spark, data_dir), F.to_timestamp(F.lit(last)),
-                          F.to_timestamp(F.lit(bound)))
+def read_new_sales(table_rows: DataFrame, reader: NamedReader, bound: str, first: str = "1970-01-01 00:00:00") -> DataFrame:
+    """Rows stamped after the reader's last bound (at first ``first``) up to ``bound``, which becomes its last."""
+    moment = lambda text: F.to_timestamp(F.lit(text))
+    return reader.run(lambda last: incremental_of(table_rows, moment(last or first), moment(bound)),
+                      lambda last, delivered: max(last or first, bound))
 
 
-class IncrementalReader:
-    """Reads a table incrementally on its timestamp column, storing the last bound read.
+def incremental_sales_read(spark: SparkSession, data_dir: str, last: str = "2026-03-10 00:00:00",
+                           bound: str = "2026-03-11 00:00:00", readers: str | None = None) -> DataFrame:
+    """Sales table rows stamped after ``last`` up to and including ``bound`` (UTC).
 
-    The bound is stored only after the caller's output is written, so a
-    failed run reads the same range again.
+    The bound is kept in the folder ``readers`` (by default a new one) as the start of the next run there.
     """
-
-    def __init__(self, spark: SparkSession, state_path: str):
-        self.spark = spark
-        self.state_path = state_path
-
-    def last(self, default: str = "1970-01-01 00:00:00"):
-        stored = unless_missing(lambda: self.spark.read.parquet(self.state_path))
-        last = None if stored is None else stored.agg(F.max("last")).first()[0]
-        return F.to_timestamp(F.lit(default)) if last is None else last
-
-    def run(self, table_rows: DataFrame, bound, output_path: str) -> DataFrame:
-        last = self.last()
-        out = incremental_of(table_rows, last, bound)
-        out.write.mode("errorifexists").parquet(output_path)
-        self.spark.range(1).select(F.lit(bound).cast("timestamp").alias("last")) \
-            .write.mode("append").parquet(self.state_path)
-        return self.spark.read.parquet(output_path)
+    reader = NamedReader(spark, readers or run_dir(spark, "incremental_sales_read"), "sales")
+    return read_new_sales(sales_load(spark, data_dir), reader, bound, last)
 
 
 def summary_of(table_rows: DataFrame, size: str = "1 hour") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import unless_missing
+from eventide.sinks.commits import CommitLog
 
 
 @dataclass(frozen=True)
@@ -81,13 +82,11 @@ class ParquetTable:
         return f"{self.location}/data"
 
     def spec(self) -> TableSpec | None:
-        stored = unless_missing(lambda: self.spark.read.text(self.spec_path))
-        rows = stored.collect() if stored is not None else []
-        return TableSpec.from_json(rows[0]["value"]) if rows else None
+        latest = CommitLog(self.spark, self.spec_path).latest()
+        return TableSpec.from_json(latest["definition"]) if latest else None
 
     def _write_spec(self, spec: TableSpec) -> None:
-        self.spark.createDataFrame([(spec.to_json(),)], "value STRING").coalesce(1) \
-            .write.mode("overwrite").text(self.spec_path)
+        CommitLog(self.spark, self.spec_path).add(definition=spec.to_json())
 
     def create_if_missing(self, spec: TableSpec) -> TableSpec:
         existing = self.spec()

@@ -68,15 +68,15 @@ def start_offset_filter(starts: Mapping[int, int] | None) -> Column:
     """Predicate ``offset >= start`` of the record's partition.
 
     Partitions missing from ``starts`` begin at their earliest offset, so
-    ``None`` keeps the whole log. A plain column predicate, it is pushed
-    down to the Parquet scan as a filter on ``offset``.
+    ``None`` keeps the whole log. Plain comparisons joined by OR, which the
+    Parquet scan takes as a pushed filter.
     """
     if not starts:
         return F.lit(True)
-    start = F.lit(None).cast("bigint")
+    kept = ~F.col("partition").isin([int(p) for p in starts])
     for partition, offset in sorted(starts.items()):
-        start = F.when(F.col("partition") == F.lit(int(partition)), F.lit(int(offset))).otherwise(start)
-    return start.isNull() | (F.col("offset") >= start)
+        kept |= (F.col("partition") == F.lit(int(partition))) & (F.col("offset") >= F.lit(int(offset)))
+    return kept
 
 
 def utf8_key(col: str | Column = "key") -> Column:

@@ -1,50 +1,44 @@
-"""Named readers that resume where they stopped, like consumer groups.
-
-A reader's committed position is its next offset per partition, stored as a
-small table under the reader's name in the shared folder. Each commit adds a
-generation and leaves the earlier ones, so a commit that breaks off loses
-nothing. It is written only after the reader's output was written, so a failed run delivers again from
-the same place (at least once, never a gap). Readers with different names
-keep separate positions and each sees the whole log.
+"""Named readers that go on where they stopped, like consumer groups.
+
+Each run of a reader writes what it delivers to a new folder. A single entry then commits that folder
+together with the position reached, so a run that breaks off neither loses nor repeats anything: the next
+one reads the same range again, and only committed deliveries count. Readers of different names keep
+separate positions and each sees everything.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
+from collections.abc import Callable
 
-from eventide.session import unless_missing
+from pyspark.sql import DataFrame, SparkSession
 
-SCHEMA = "partition INT, next_offset BIGINT, generation BIGINT"
+from eventide.sinks.commits import CommitLog
 
 
-class OffsetStore:
-    """Committed next offsets of named readers, kept in ``root``."""
+class NamedReader:
+    """The reader ``name`` below the folder ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _latest(self, name: str) -> list:
-        stored = unless_missing(lambda: self.spark.read.schema(SCHEMA).parquet(self.path(name)))
-        if stored is None:
-            return []
-        newest = stored.agg(F.max("generation").alias("generation"))
-        return stored.join(F.broadcast(newest), "generation").collect()
-
-    def load(self, name: str) -> dict[int, int]:
-        """Next offset per partition for ``name``; empty before its first commit."""
-        return {int(r["partition"]): int(r["next_offset"]) for r in self._latest(name)}
-
-    def commit(self, name: str, delivered: DataFrame, previous: dict[int, int]) -> None:
-        """Store max delivered offset + 1 per partition, keeping untouched partitions."""
-        new = delivered.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        old = self.spark.createDataFrame([(p, o) for p, o in previous.items()],
-                                         "partition INT, next_offset BIGINT")
-        merged = (old.unionByName(new).groupBy("partition")
-                  .agg(F.max("next_offset").alias("next_offset")))
-        generation = max((r["generation"] for r in self._latest(name)), default=0) + 1
-        merged.withColumn("generation", F.lit(generation).cast("long")).write.mode("append").parquet(self.path(name))
+        self.folder = f"{root.rstrip('/')}/{name}"
+        self._commits = CommitLog(spark, f"{self.folder}/positions")
+
+    def position(self):
+        """What the last committed run returned as its end; None before the first."""
+        last = self._commits.latest()
+        return None if last is None else last["position"]
+
+    def run(self, read: Callable[[object], DataFrame], end: Callable[[object, DataFrame], object]) -> DataFrame:
+        """Deliver ``read(position)``, then commit it with the position ``end(position, delivered)``."""
+        start = self.position()
+        output = f"{self.folder}/deliveries/{uuid.uuid4().hex}"
+        read(start).write.parquet(output)
+        delivered = self.spark.read.parquet(output)
+        self._commits.add(position=end(start, delivered), output=output)
+        return delivered
+
+    def deliveries(self) -> DataFrame | None:
+        """All that was delivered so far, each run once; None before the first."""
+        outputs = [e["output"] for e in self._commits.entries()]
+        return self.spark.read.parquet(*outputs) if outputs else None

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from eventide.functions import json as J
 from eventide.plans import generate, log, sales, telemetry
 from eventide.session import unless_missing
-from eventide.sources.offsets import OffsetStore
+from eventide.sources.offsets import NamedReader
+from eventide.sources.tables import SCHEMAS
 
 
 def test_only_one_object_is_an_object(spark):
@@ -59,13 +60,15 @@ def test_sales_load_in_halves_and_again(spark, medium, tmp_path):
 
 
 def test_a_damaged_position_is_an_error_and_a_missing_one_the_beginning(spark, tmp_path):
-    store = OffsetStore(spark, str(tmp_path))
-    assert store.load("reader") == {} and unless_missing(lambda: spark.read.parquet(f"{tmp_path}/none")) is None
-    moved = spark.createDataFrame([(0, 5), (1, 9)], "partition int, offset long")
-    store.commit("reader", moved, {})
-    store.commit("reader", moved.where("partition = 0").withColumn("offset", F.lit(7)), store.load("reader"))
-    assert store.load("reader") == {0: 8, 1: 10}
-    Path(tmp_path, "damaged").mkdir()
-    Path(tmp_path, "damaged", "part-0.parquet").write_text("not a table")
+    reader = NamedReader(spark, str(tmp_path), "reader")
+    assert reader.position() is None and unless_missing(lambda: spark.read.parquet(f"{tmp_path}/none")) is None
+    records = lambda *rows: spark.createDataFrame(rows, SCHEMAS["telemetry_records"])
+    row = lambda partition, offset: (None, None, "t", partition, offset, dt.datetime(2026, 3, 1), 0, None)
+    log.replay_next(records(row(0, 5), row(1, 9)), reader)
+    log.replay_next(records(row(0, 5), row(1, 9), row(0, 7)), reader)
+    assert reader.position() == {"0": 8, "1": 10}
+    Path(tmp_path, "damaged", "positions").mkdir(parents=True)
+    Path(tmp_path, "damaged", "positions", "part-0.txt").write_text("not an entry")
     with pytest.raises(Exception):
-        store.load("damaged")
+        NamedReader(spark, str(tmp_path), "damaged").position()
+
