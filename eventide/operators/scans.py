@@ -69,3 +69,21 @@ def running_sum(df: DataFrame, groups: Sequence[str], position: str, value: str,
     joined = with_block.join(carry, on=[*groups, "_block"], how="left")
     return (joined.withColumn(out, (F.coalesce(F.sum(value).over(inside), F.lit(0)) + F.col("_carry")).cast("bigint"))
             .drop("_block", "_carry"))
+
+
+def with_next(df: DataFrame, groups: Sequence[str], time: str, order: Sequence[str], values: Sequence[str], out: str,
+              block_seconds: int = 86_400) -> DataFrame:
+    """Add ``out``: the ``values`` of the next row of the same group in ``order``, null at the last.
+
+    ``order`` starts with the timestamp ``time``, and groups aren't null. Blocks are stretches of time, so a
+    busy group is spread over tasks; only the first row of each block is looked at from outside it.
+    """
+    groups = list(groups)
+    packed = F.struct(*values)
+    with_block = df.withColumn("_block", F.floor(F.unix_seconds(time) / F.lit(block_seconds)))
+    firsts = with_block.groupBy(*groups, "_block").agg(F.min_by(packed, F.struct(*order)).alias("_first"))
+    edges = firsts.select(*groups, "_block",
+                          F.lead("_first").over(Window.partitionBy(*groups).orderBy("_block")).alias("_edge"))
+    inside = Window.partitionBy(*groups, "_block").orderBy(*order)
+    joined = with_block.join(edges, on=[*groups, "_block"])
+    return joined.withColumn(out, F.coalesce(F.lead(packed).over(inside), F.col("_edge"))).drop("_block", "_edge")

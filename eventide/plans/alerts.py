@@ -19,7 +19,7 @@ from eventide.plans import devices as D
 from eventide.plans import telemetry as TT
 from eventide.session import run_dir, stored
 from eventide.sinks.log import publish
-from eventide.sources.registry import version_number
+from eventide.sources.registry import RecordSchema, version_number
 from eventide.sources.tables import read_table
 
 ALERT_SUBJECT = "temperature-telemetry-critical-value"
@@ -74,12 +74,17 @@ def publish_alerts(spark: SparkSession, data_dir: str, alerts: DataFrame, topics
     """Append alerts to the alert topic under the reading's key, encoded with the registered schema; return them."""
     folder = run_dir(spark, ALERT_TOPIC)
     rows = stored(alerts, f"{folder}/rows")
-    schema = version_number(read_table(spark, data_dir, "schema_versions"), ALERT_SUBJECT, 1)
-    at = F.expr("timestamp_millis(timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', alert_timestamp))")
-    publish(rows.withColumn("timestamp", at), topics or folder, ALERT_TOPIC, key=F.col("key"), value=encode_framed(schema))
+    send_alerts(rows, version_number(read_table(spark, data_dir, "schema_versions"), ALERT_SUBJECT, 1), topics or folder)
     return rows
 
 
+def send_alerts(rows: DataFrame, schema: RecordSchema, topics: str, batch_id: int | None = None) -> None:
+    """Append stored alerts to the alert topic, encoded with ``schema``."""
+    at = F.expr("timestamp_millis(timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', alert_timestamp))")
+    publish(rows.withColumn("timestamp", at), topics, ALERT_TOPIC, key=F.col("key"), value=encode_framed(schema),
+            batch_id=batch_id)
+
+
 def threshold_alerts(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
     """Alerts for readings above their device's threshold in the current device table, appended to the alert topic."""
     return publish_alerts(spark, data_dir, snapshot_alerts(spark, data_dir), topics)
@@ -87,6 +92,11 @@ def threshold_alerts(spark: SparkSession, data_dir: str, topics: str | None = No
 
 def readings_with_state(keyed: DataFrame, parsed_changes: DataFrame,
                         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """:func:`with_device_state` of the applicable changes in a parsed changelog."""
+    return with_device_state(keyed, D.states_of(parsed_changes), bucket_seconds)
+
+
+def with_device_state(keyed: DataFrame, states: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each keyed reading with the device state current at its event time.
 
     The state is the latest applicable change with a timestamp at or before
@@ -94,12 +104,8 @@ def readings_with_state(keyed: DataFrame, parsed_changes: DataFrame,
     reading's own time applies first). ``state`` is null when none exists
     and has ``deleted`` set when it is a tombstone.
     """
-    changes = (D.applicable_changes(parsed_changes)
-               .select("key", "timestamp", "partition", "offset",
-                       (F.col("status") == F.lit(D.TOMBSTONE)).alias("deleted"),
-                       "temperature_threshold"))
     left = keyed.select("topic", "key", "partition", "offset", "timestamp", "id", "temperature")
-    return asof_join(left, changes, "key", ["deleted", "temperature_threshold"],
+    return asof_join(left, states, "key", ["deleted", "temperature_threshold"],
                      bucket_seconds=bucket_seconds,
                      piece=F.xxhash64("partition", F.floor(F.col("offset") / PIECE_OFFSETS)))
 

@@ -7,11 +7,12 @@ are neither updates nor deletions: the table view skips them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.operators.changelog import latest_by_key
+from eventide.operators.scans import with_next
 from eventide.session import run_dir, stored
 from eventide.sources.tables import read_table
 
@@ -75,22 +76,21 @@ def device_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_of(device_changes_parsed(spark, data_dir))
 
 
-def versions_of(parsed: DataFrame) -> DataFrame:
-    """Validity interval ``[valid_from, valid_to)`` of each applicable change.
-
-    ``valid_to`` is the next change's timestamp for the same key. The window
-    is per key; changes of one device are few next to the readings, and the
-    as-of join below does not depend on this table.
-    """
-    changes = applicable_changes(parsed).dropDuplicates(["topic", "partition", "offset"])
-    w = Window.partitionBy("key").orderBy("timestamp", "partition", "offset")
-    return changes.select(
-        "key", "partition", "offset", F.col("timestamp").alias("valid_from"),
-        F.lead("timestamp").over(w).alias("valid_to"),
-        (F.col("status") == F.lit(TOMBSTONE)).alias("deleted"),
+def states_of(parsed: DataFrame) -> DataFrame:
+    """Applicable changes as the state that each puts in force."""
+    return applicable_changes(parsed).select(
+        "key", "partition", "offset", "timestamp", (F.col("status") == F.lit(TOMBSTONE)).alias("deleted"),
         F.when(F.col("status") == F.lit(VALID), F.col("temperature_threshold")).alias("temperature_threshold"))
 
 
+def versions_of(parsed: DataFrame) -> DataFrame:
+    """Validity interval ``[valid_from, valid_to)`` of each applicable change, up to the key's next one."""
+    states = states_of(parsed.dropDuplicates(["topic", "partition", "offset"]))
+    rows = with_next(states, ["key"], "timestamp", ["timestamp", "partition", "offset"], ["timestamp"], "next")
+    return rows.select("key", "partition", "offset", F.col("timestamp").alias("valid_from"),
+                       F.col("next.timestamp").alias("valid_to"), "deleted", "temperature_threshold")
+
+
 def device_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of each device state, for as-of threshold lookups."""
     return versions_of(device_changes_parsed(spark, data_dir))

@@ -9,20 +9,15 @@ Exactly-once results over retried micro-batches come from the sinks: file
 sinks commit per batch, and ``foreachBatch`` sinks write each batch to a
 folder named for its batch id with overwrite, so a retried batch replaces
 its own earlier attempt instead of adding to it. Records landed twice are
-removed in the stream by ``dropDuplicates`` on the record id; the state it
-keeps can be bounded with an event-time horizon where the log arrives in time
-order.
+removed in the stream by their record id, for a while after the record landed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators.changelog import latest_by_key
 from eventide.plans import alerts as A
@@ -31,19 +26,18 @@ from eventide.plans import sales as S
 from eventide.plans import telemetry as TT
 from eventide.plans import users as U
 from eventide.session import unless_missing
+from eventide.sources.registry import subject_versions, version_number
+from eventide.streaming.intervals import IntervalTable
 
-# Optional bound on the de-duplication state: how far (in event time) a landed
-# copy may trail the stream. A watermark also drops records older than it, so
-# it is off by default and exactness never depends on the order files arrive.
-DEDUPE_HORIZON: str | None = None
+# How long after a record landed its copies are recognised. State older than this is dropped.
+DEDUPE_HORIZON = "2 days"
 GRACE = "1439 minutes"
 
 
-def _dedupe(stream: DataFrame, horizon: str | None = DEDUPE_HORIZON) -> DataFrame:
-    if horizon is None:
-        return stream.dropDuplicates(["topic", "partition", "offset"])
-    return (stream.withWatermark("timestamp", horizon)
-            .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+def _dedupe(stream: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+    """One row per record. Time is counted by arrival, so records with old timestamps are kept like any other."""
+    return (stream.withColumn("_landed", F.current_timestamp()).withWatermark("_landed", horizon)
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]).drop("_landed"))
 
 
 def start_query(df: DataFrame, name: str, checkpoint: str, *, sink: Callable | None = None,
@@ -167,63 +161,48 @@ def window_max_stream(spark: SparkSession, stream: DataFrame, versions, out_path
 
 # ------------------------------------------------------------ live alerts
 
-STATE_SCHEMA = "history STRING"
-ALERT_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("id", T.IntegerType()),
-    T.StructField("temperature", T.IntegerType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("temperature_threshold", T.IntegerType()),
-])
-
-
-def _alert_state_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
-    """Per device key: keep the change history, look each reading up as of its time."""
-    import json
-    history = json.loads(state.get[0]) if state.exists else []
-    frames = [p for p in pdfs]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    changes = rows[rows["side"] == 0]
-    for c in changes.itertuples(index=False):
-        history.append([int(c.ts_us), int(c.partition), int(c.offset), bool(c.deleted),
-                        None if pd.isna(c.temperature_threshold) else int(c.temperature_threshold)])
-    history.sort()
-    readings = rows[rows["side"] == 1]
-    out = []
-    if len(readings) and history:
-        import bisect
-        order_keys = [(h[0], h[1], h[2]) for h in history]
-        for r in readings.itertuples(index=False):
-            i = bisect.bisect_right(order_keys, (int(r.ts_us), float("inf"), float("inf"))) - 1
-            if i >= 0 and not history[i][3]:
-                out.append((r.key, int(r.partition), int(r.offset), int(r.id), int(r.temperature),
-                            r.timestamp, history[i][4]))
-    state.update((json.dumps(history),))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
-
-
-def alerts_stream(spark: SparkSession, telemetry: DataFrame, devices: DataFrame, versions, out_path: str,
-                  checkpoint: str, **trigger):
-    """Alerts while both logs stream: each reading uses its key's device history known so far."""
-    readings = (TT.readings_of(decoded_stream(telemetry, versions), dedupe=False)
-                .filter(F.col("key").isNotNull())
-                .select("key", "partition", "offset", "timestamp", "id", "temperature",
-                        F.lit(1).alias("side"), F.lit(None).cast("boolean").alias("deleted"),
-                        F.lit(None).cast("int").alias("temperature_threshold")))
-    changes = (D.applicable_changes(D.parse_devices(devices))
-               .select("key", "partition", "offset", "timestamp", F.lit(None).cast("int").alias("id"),
-                       F.lit(None).cast("int").alias("temperature"), F.lit(0).alias("side"),
-                       (F.col("status") == F.lit(D.TOMBSTONE)).alias("deleted"), "temperature_threshold"))
-    both = readings.unionByName(changes).withColumn("ts_us", F.unix_micros("timestamp"))
-    matched = both.groupBy("key").applyInPandasWithState(
-        _alert_state_fn, ALERT_SCHEMA, T.StructType([T.StructField("history", T.StringType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    alerts = (matched.select("key", "partition", "offset", "id", "temperature", "timestamp",
-                             *A.alert_columns(F.col("temperature_threshold")))
-              .filter(F.col("excess") > 0).select(*A.ALERT_COLUMNS))
-    return start_query(alerts, "stream_threshold_alerts", checkpoint, path=out_path, **trigger)
+def device_versions_stream(spark: SparkSession, stream: DataFrame, table: IntervalTable, checkpoint: str, **trigger):
+    """Keep the intervals of all device states in ``table`` while changes keep arriving."""
+    states = D.states_of(D.parse_devices(stream))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            table.apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return start_query(states, "stream_device_versions", checkpoint, sink=sink, **trigger)
+
+
+def alerts_stream(spark: SparkSession, telemetry: DataFrame, devices: DataFrame, registry: DataFrame, folder: str,
+                  topics: str, checkpoint: str, **trigger):
+    """Alerts while both logs stream: each reading sees its device's state at its own time, as known so far.
+
+    Device changes go into an interval table below ``folder``, before the readings of the same batch look
+    their state up in it. Alerts are written there and appended to the alert topic in ``topics``.
+    """
+    versions = subject_versions(registry, TT.SUBJECT)
+    schema = version_number(registry, A.ALERT_SUBJECT, 1)
+    history = IntervalTable(spark, f"{folder}/devices")
+    envelope = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    both = (_dedupe(telemetry).select(*envelope, "headers", F.lit(False).alias("device"))
+            .unionByName(devices.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                                        *envelope[2:], F.lit(True).alias("device")), allowMissingColumns=True))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            changes = batch.filter("device").withColumns({c: F.col(c).cast("string") for c in ("key", "value")})
+            history.apply(D.states_of(D.parse_devices(changes)), batch_id)
+            readings = TT.readings_of(TT.decode_records(batch.filter("NOT device"), versions), dedupe=False)
+            states = history.read().withColumnRenamed("valid_from", "timestamp")
+            alerts = A.alerts_asof(A.with_device_state(readings.filter(F.col("key").isNotNull()), states))
+            out = f"{folder}/alerts/batch_id={batch_id}"
+            alerts.write.mode("overwrite").parquet(out)
+            A.send_alerts(spark.read.parquet(out), schema, topics, batch_id)
+        finally:
+            batch.unpersist()
+    return start_query(both, "stream_threshold_alerts", checkpoint, sink=sink, **trigger)
 
 
 # ------------------------------------------------------------------- loads
@@ -235,8 +214,12 @@ def sales_stream(spark: SparkSession, stream: DataFrame, table_path: str, quaran
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         loaded = unless_missing(lambda: spark.read.option("basePath", table_path).parquet(f"{table_path}/batch_id=*"))
-        earlier = None if loaded is None else loaded.filter(F.col("batch_id") < batch_id)
-        marked = S.resolve_keys(S.checked_sales(batch), earlier).persist()
+        checked = S.checked_sales(batch)
+        first, last = checked.agg(F.min("timestamp"), F.max("timestamp")).first()
+        # A key holds its time, so only rows of the batch's times can have taken one.
+        earlier = None if loaded is None else loaded.filter(
+            (F.col("batch_id") < batch_id) & F.col("timestamp").between(F.lit(first), F.lit(last)))
+        marked = S.resolve_keys(checked, earlier).persist()
         try:
             (marked.filter(F.col("reason").isNull()).select(*S.SALES_COLUMNS)
              .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
@@ -250,7 +233,6 @@ def sales_stream(spark: SparkSession, stream: DataFrame, table_path: str, quaran
 def users_stream(spark: SparkSession, stream: DataFrame, registry: DataFrame, table_path: str,
                  quarantine_path: str, checkpoint: str, **trigger):
     """Append each micro-batch of users to the table; a retried batch replaces its own attempt."""
-    from eventide.sources.registry import version_number
     spec = U.spec_from_schema(version_number(registry, U.SUBJECT, 1), U.TOPIC)
     records = _dedupe(stream)
 

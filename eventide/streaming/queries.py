@@ -1,7 +1,8 @@
 """Streaming jobs run over the landed tables until everything available is processed.
 
-Each function starts its job with ``availableNow`` in a fresh run folder
-under the shared folder (checkpoint and sinks together) and returns the
+Each function starts its job with ``availableNow`` in ``folder``, which holds its
+checkpoint and sinks together, and goes on from there when called again with the
+same folder. By default the folder is a fresh one. It returns the
 job's final result read back from its sinks: the rows emitted, or the table
 left after applying every emitted update and deletion in batch order.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.plans import alerts as A
 from eventide.plans import devices as D
 from eventide.plans import generate as G
 from eventide.plans import sales as S
@@ -20,81 +22,93 @@ from eventide.session import run_dir, unless_missing
 from eventide.sources.registry import version_number
 from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming import jobs as J
+from eventide.streaming.intervals import IntervalTable
 
 
 def _telemetry(spark, data_dir, max_files=None):
     return read_table_stream(spark, data_dir, "telemetry_records", max_files)
 
 
-def stream_hot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hot_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Hot readings forwarded by the streaming job, read back from its output topic folder."""
-    base = run_dir(spark, "stream_hot_readings")
+    base = folder or run_dir(spark, "stream_hot_readings")
     J.hot_stream(spark, _telemetry(spark, data_dir), TT.telemetry_versions(spark, data_dir),
                  f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out")
 
 
-def stream_cool_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cool_updates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Cool updates emitted by the streaming job."""
-    base = run_dir(spark, "stream_cool_updates")
+    base = folder or run_dir(spark, "stream_cool_updates")
     J.cool_stream(spark, _telemetry(spark, data_dir), TT.telemetry_versions(spark, data_dir),
                   f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out")
 
 
-def stream_telemetry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_telemetry_decode(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Readings decoded by the streaming job (its quarantine is written beside them)."""
-    base = run_dir(spark, "stream_telemetry_decode")
+    base = folder or run_dir(spark, "stream_telemetry_decode")
     J.decode_stream(spark, _telemetry(spark, data_dir), TT.telemetry_versions(spark, data_dir),
                     f"{base}/readings", f"{base}/rejects", f"{base}/checkpoint").awaitTermination()
     return J.read_emissions(spark, f"{base}/readings").drop("batch_id")
 
 
-def stream_resume(spark: SparkSession, data_dir: str, reader: str = "telemetry-latest") -> DataFrame:
+def stream_resume(spark: SparkSession, data_dir: str, reader: str = "telemetry-latest",
+                  folder: str | None = None) -> DataFrame:
     """Latest value per key from a named streaming reader, after applying its updates and deletions."""
-    base = run_dir(spark, "stream_resume")
+    base = folder or run_dir(spark, "stream_resume")
     J.latest_stream(spark, _telemetry(spark, data_dir), TT.telemetry_versions(spark, data_dir),
                     f"{base}/{reader}/out", f"{base}/{reader}/checkpoint").awaitTermination()
     state = J.final_state(J.read_emissions(spark, f"{base}/{reader}/out"), ["key"], deleted="deleted")
     return state.select(*TT.LATEST_COLUMNS)
 
 
-def stream_device_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The device table maintained from the changelog stream."""
-    base = run_dir(spark, "stream_device_snapshot")
+    base = folder or run_dir(spark, "stream_device_snapshot")
     J.device_snapshot_stream(spark, read_table_stream(spark, data_dir, "device_changes"),
                              f"{base}/out", f"{base}/checkpoint").awaitTermination()
     state = J.final_state(J.read_emissions(spark, f"{base}/out"), ["key"], deleted="deleted")
     return state.select(*D.SNAPSHOT_COLUMNS)
 
 
-def stream_window_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_max(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Final value per key and window of the streaming windowed maximum."""
-    base = run_dir(spark, "stream_window_max")
+    base = folder or run_dir(spark, "stream_window_max")
     J.window_max_stream(spark, _telemetry(spark, data_dir), TT.telemetry_versions(spark, data_dir),
                         f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return J.final_state(J.read_emissions(spark, f"{base}/out"), ["key", "window_start"])
 
 
-def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts raised while telemetry and device changes both stream."""
-    base = run_dir(spark, "stream_threshold_alerts")
+def stream_device_versions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Validity intervals of the device states, kept up to date by the changelog stream."""
+    base = folder or run_dir(spark, "stream_device_versions")
+    table = IntervalTable(spark, f"{base}/table")
+    J.device_versions_stream(spark, read_table_stream(spark, data_dir, "device_changes"), table,
+                             f"{base}/checkpoint").awaitTermination()
+    return table.read()
+
+
+def stream_threshold_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Alerts raised while telemetry and device changes both stream, also appended to the alert topic."""
+    base = folder or run_dir(spark, "stream_threshold_alerts")
     J.alerts_stream(spark, _telemetry(spark, data_dir), read_table_stream(spark, data_dir, "device_changes"),
-                    TT.telemetry_versions(spark, data_dir), f"{base}/out", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/out")
+                    read_table(spark, data_dir, "schema_versions"), base, f"{base}/topics",
+                    f"{base}/checkpoint").awaitTermination()
+    return J.read_emissions(spark, f"{base}/alerts").select(*A.ALERT_COLUMNS)
 
 
-def stream_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sales table after the streaming load."""
-    base = run_dir(spark, "stream_sales_load")
+    base = folder or run_dir(spark, "stream_sales_load")
     J.sales_stream(spark, read_table_stream(spark, data_dir, "transaction_records"), f"{base}/table",
                    f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
     return J.read_emissions(spark, f"{base}/table").select(*S.SALES_COLUMNS)
 
 
-def stream_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_users_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The users table after the streaming load."""
-    base = run_dir(spark, "stream_users_load")
+    base = folder or run_dir(spark, "stream_users_load")
     J.users_stream(spark, read_table_stream(spark, data_dir, "user_records"),
                    read_table(spark, data_dir, "schema_versions"), f"{base}/table", f"{base}/quarantine",
                    f"{base}/checkpoint").awaitTermination()
