@@ -19,8 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.avro import encode_framed
+from eventide.operators.changelog import latest_by_key
+from eventide.session import run_dir
+from eventide.sinks.log import end_offsets
 from eventide.sources.registry import RecordSchema, latest_version, version_number
-from eventide.sources.tables import read_table
+from eventide.sources.tables import HEADERS_TYPE, read_table
+
+TELEMETRY_TOPIC = "temperature-telemetry"
 
 # Generator annotations of the device data set.
 DEVICE_RULES = {
@@ -137,30 +142,63 @@ def _registry(spark, data_dir):
     return read_table(spark, data_dir, "schema_versions")
 
 
-def generate_devices(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
-    """Synthetic device table from the annotated device schema."""
+def append_records(records: DataFrame, path: str, topic: str) -> None:
+    """Append generated records to partition 0 of the log at ``path``, in the order of their row ids.
+
+    Offsets go on after those that the log holds. A record without a timestamp gets one for its place.
+    """
+    first = end_offsets(records.sparkSession, path).filter("partition = 0").first()
+    if "timestamp" not in records.columns:
+        records = records.withColumn("timestamp", moment(F.col("row_id") * GAP_MILLIS, START))
+    (records.withColumns({"topic": F.lit(topic), "partition": F.lit(0),
+                          "offset": F.col("row_id") + (first["next_offset"] if first else 0)})
+     .drop("row_id").write.mode("append").parquet(path))
+
+
+def generate_devices(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 42,
+                     logs: str | None = None) -> DataFrame:
+    """Synthetic device table from the annotated device schema.
+
+    Each id's last row is also appended to the ``devices`` log in the folder ``logs`` (by default a new
+    one) as JSON text under the id, as a compacted topic keeps it.
+    """
     schema = latest_version(_registry(spark, data_dir), "devices-value")
-    return generate(spark, schema, DEVICE_RULES, n, seed)
+    rows = generate(spark, schema, DEVICE_RULES, n, seed)
+    changes = rows.select("row_id", F.col("id").cast("string").alias("key"), F.to_json(F.struct(*rows.columns[1:])).alias("value"))
+    append_records(latest_by_key(changes, ["key"], order=["row_id"]), f"{logs or run_dir(spark, 'generate_devices')}/devices",
+                   "devices")
+    return rows
 
 
-def generate_sales(spark: SparkSession, data_dir: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
-    """Synthetic sales transactions keyed by transaction id."""
+def generate_sales(spark: SparkSession, data_dir: str, n: int = 1_000_000, seed: int = 42,
+                   logs: str | None = None) -> DataFrame:
+    """Synthetic sales transactions keyed by transaction id, also appended to the sales log in ``logs``."""
     schema = latest_version(_registry(spark, data_dir), "_transactions-value")
     rows = generate(spark, schema, SALES_RULES, n, seed)
-    return rows.select("row_id", F.col("transaction_id").alias("key"), *[f.name for f in schema.fields])
+    sales = rows.select("row_id", F.col("transaction_id").alias("key"), *[f.name for f in schema.fields])
+    append_records(sales, f"{logs or run_dir(spark, 'generate_sales')}/_transactions", "_transactions")
+    return sales
 
 
-def generate_users(spark: SparkSession, data_dir: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
-    """The preset users data set, fields as in version 1 of the users schema."""
+def generate_users(spark: SparkSession, data_dir: str, n: int = 1_000_000, seed: int = 42,
+                   logs: str | None = None) -> DataFrame:
+    """The preset users data set with the fields of the first users schema, also appended to the users log in ``logs``."""
     schema = version_number(_registry(spark, data_dir), "users-value", 1)
     rows = generate(spark, schema, USERS_RULES, n, seed)
-    return rows.select("row_id", F.col("userid").alias("key"), *[f.name for f in schema.fields])
+    users = rows.select("row_id", F.col("userid").alias("key"), *[f.name for f in schema.fields])
+    append_records(users.withColumn("schema_id", F.lit(schema.schema_id).cast("long")),
+                   f"{logs or run_dir(spark, 'generate_users')}/users", "users")
+    return users
 
 
 START = "2026-03-01 00:00:00"
 GAP_MILLIS = 100  # consecutive rows are at most this far apart
 
 
+def moment(millis: Column, start: str) -> Column:
+    return F.timestamp_millis(F.unix_millis(F.to_timestamp(F.lit(start))) + millis)
+
+
 def telemetry_rows(rows: DataFrame, schema: RecordSchema, seed: int, start: str) -> DataFrame:
     """Telemetry columns for a frame with ``row_id``: key, id, temperature, timestamp.
 
@@ -170,26 +208,24 @@ def telemetry_rows(rows: DataFrame, schema: RecordSchema, seed: int, start: str)
     half = GAP_MILLIS // 2
     jitter = F.when(F.col("row_id") == 0, 0).otherwise(F.pmod(_hash(seed, "timestamp", F.col("row_id")), F.lit(half)))
     millis = F.col("row_id") * F.lit(half) + jitter
-    ts = F.timestamp_millis(F.unix_millis(F.to_timestamp(F.lit(start))) + millis)
     body = generate(None, schema, TELEMETRY_RULES, 0, seed, base=rows)
     return body.select("row_id", F.col("id").cast("string").alias("key"), "id", "temperature",
-                       ts.alias("timestamp"))
+                       moment(millis, start).alias("timestamp"))
 
 
 def generate_telemetry(spark: SparkSession, data_dir: str, n: int = 1_000_000, seed: int = 42,
-                       start: str = START) -> DataFrame:
-    """Synthetic telemetry readings from the annotated telemetry schema."""
+                       start: str = START, logs: str | None = None) -> DataFrame:
+    """Synthetic telemetry readings, also appended to the telemetry log in ``logs`` as framed records."""
     schema = version_number(_registry(spark, data_dir), "temperature-telemetry-value", 1)
     rows = spark.range(0, int(n)).withColumnRenamed("id", "row_id")
-    return telemetry_rows(rows, schema, seed, start)
+    generated = telemetry_rows(rows, schema, seed, start)
+    append_records(telemetry_records(generated, schema), f"{logs or run_dir(spark, 'generate_telemetry')}/{TELEMETRY_TOPIC}",
+                   TELEMETRY_TOPIC)
+    return generated
 
 
-def telemetry_records(generated: DataFrame, schema: RecordSchema, topic: str = "temperature-telemetry",
-                      partitions: int = 1) -> DataFrame:
-    """Generated readings as log records: key bytes and a framed version-1 value."""
+def telemetry_records(generated: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Generated readings as log records: key bytes and a value framed under ``schema``."""
     return generated.select(
-        F.encode("key", "UTF-8").alias("key"), encode_framed(schema).alias("value"),
-        F.lit(topic).alias("topic"), F.pmod(F.col("row_id"), F.lit(partitions)).cast("int").alias("partition"),
-        (F.col("row_id") / F.lit(partitions)).cast("bigint").alias("offset"),
-        "timestamp", F.lit(0).alias("timestampType"),
-        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))
+        "row_id", F.encode("key", "UTF-8").alias("key"), encode_framed(schema).alias("value"), "timestamp",
+        F.lit(0).alias("timestampType"), F.lit(None).cast(HEADERS_TYPE).alias("headers"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.functions.headers import append_header
 from eventide.functions.keyhash import key_partition, murmur2
 from eventide.operators.changelog import latest_by_key
+from eventide.operators.numbering import numbered
 from eventide.operators.scans import running_count
 from eventide.session import run_dir, stored
 from eventide.sources.log import distinct_records, start_offset_filter
@@ -122,6 +123,27 @@ def round_robin_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_robin_of(telemetry_log(spark, data_dir))
 
 
+def repartition_of(log: DataFrame, partitions: int, folder: str) -> DataFrame:
+    """All records with ``new_partition`` and ``new_offset`` in a log of ``partitions`` partitions.
+
+    A key's records share the partition that a default producer would choose; keyless ones go by their old
+    partition. New offsets follow the records' time.
+    """
+    by_key = key_partition(murmur2("key"), partitions)
+    records = distinct_records(log).withColumn(
+        "new_partition", F.coalesce(by_key, F.pmod(F.col("partition"), F.lit(partitions))).cast("int"))
+    return numbered(records, ["new_partition"], ["timestamp", "partition", "offset"], folder, "new_offset")
+
+
+def telemetry_repartition(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
+    """Old and new position of every telemetry record, written as a new log with more partitions."""
+    folder = run_dir(spark, "telemetry_repartition")
+    moved = repartition_of(telemetry_log(spark, data_dir), partitions, f"{folder}/positions")
+    moved.select("key", "value", "topic", F.col("new_partition").alias("partition"), F.col("new_offset").alias("offset"),
+                 "timestamp", "timestampType", "headers").write.parquet(f"{folder}/log")
+    return moved.select("partition", "offset", "key", "new_partition", "new_offset")
+
+
 def deliveries_of(log: DataFrame) -> DataFrame:
     """One row per delivery: records equal in key, value and timestamp are one.
 

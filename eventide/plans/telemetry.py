@@ -146,6 +146,11 @@ def cool_of(readings_df: DataFrame) -> DataFrame:
     return readings_df.filter(F.col("key").isNotNull() & (F.col("temperature") < F.lit(HOT_THRESHOLD)))
 
 
+def send_readings(rows: DataFrame, topics: str, topic: str) -> None:
+    """Append the records of stored readings, unchanged, to a topic."""
+    publish(rows, topics, topic, key=F.col("raw_key"), value=F.col("raw_value"), headers=F.col("headers"))
+
+
 def forward(spark: SparkSession, data_dir: str, pick: Callable[[DataFrame], DataFrame], topic: str,
             topics: str | None = None) -> DataFrame:
     """Append the picked readings' records, unchanged, to ``topic``; return the readings.
@@ -159,7 +164,7 @@ def forward(spark: SparkSession, data_dir: str, pick: Callable[[DataFrame], Data
     picked = pick(readings_of(decode_records(log, telemetry_versions(spark, data_dir), keep_raw=True), dedupe=False))
     rows = stored(distinct_records(picked).select(*FORWARD_COLUMNS, "raw_key", "raw_value", "headers")
                   .observe(sent, F.count(F.lit(1)).alias("records")), f"{folder}/rows")
-    publish(rows, topics or folder, topic, key=F.col("raw_key"), value=F.col("raw_value"), headers=F.col("headers"))
+    send_readings(rows, topics or folder, topic)
     logging.getLogger(__name__).info("%s: %d records read, %d forwarded", topic, read.get["records"], sent.get["records"])
     return rows.select(*FORWARD_COLUMNS)
 

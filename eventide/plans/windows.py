@@ -33,6 +33,13 @@ def window_max_of(keyed: DataFrame, size: str = ONE_MINUTE,
     return tumbling_max(kept, ["key"], "temperature", seed=0, out="max_temperature")
 
 
+def send_maxima(rows: DataFrame, topics: str) -> None:
+    """Append stored maxima to their topic as decimal text under their key, in the order of windows."""
+    placed = rows.withColumns({"timestamp": F.col("window_start"), "partition": F.hash("key"),
+                               "offset": F.unix_millis("window_start")})
+    publish(placed, topics, MAX_TOPIC, key=F.col("key"), value=F.col("max_temperature").cast("string"))
+
+
 def window_max(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
     """Zero-seeded max temperature per key and minute; late records dropped.
 
@@ -42,9 +49,7 @@ def window_max(spark: SparkSession, data_dir: str, topics: str | None = None) ->
     """
     folder = run_dir(spark, MAX_TOPIC)
     rows = stored(window_max_of(TT.stored_keyed_readings(spark, data_dir, dedupe=False)), f"{folder}/rows")
-    placed = rows.withColumns({"timestamp": F.col("window_start"), "partition": F.hash("key"),
-                               "offset": F.unix_millis("window_start")})
-    publish(placed, topics or folder, MAX_TOPIC, key=F.col("key"), value=F.col("max_temperature").cast("string"))
+    send_maxima(rows, topics or folder)
     return rows
 
 

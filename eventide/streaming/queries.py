@@ -132,18 +132,35 @@ def telemetry_stream(spark: SparkSession, data_dir: str, rows_per_batch: int, se
     return G.telemetry_rows(rate.select(F.col("value").alias("row_id")), schema, seed, start)
 
 
-def generate_telemetry_stream(spark: SparkSession, data_dir: str, n: int = 1_000_000,
-                              rows_per_batch: int = 100_000) -> DataFrame:
-    """The first ``n`` rows of the telemetry stream, appended batch by batch to a log folder."""
-    base = run_dir(spark, "generate_telemetry_stream")
-    stream = telemetry_stream(spark, data_dir, rows_per_batch)
-    q = J.start_query(stream, "generate_telemetry_stream", f"{base}/checkpoint",
-                 sink=J.batch_folder_sink(f"{base}/out"), available_now=False, processing_time="0 seconds")
+def start_generator(spark: SparkSession, data_dir: str, folder: str, n: int, rows_per_second: int):
+    """Start a stream that appends telemetry rows 0 to n-1 to the log in ``folder`` at the given rate.
+
+    Started again there, it goes on with the next number.
+    """
+    schema = version_number(read_table(spark, data_dir, "schema_versions"), TT.SUBJECT, 1)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("row_id") < n)
+        rows.write.mode("overwrite").parquet(f"{folder}/rows/batch_id={batch_id}")
+        records = G.telemetry_records(rows, schema).withColumns(
+            {"topic": F.lit(G.TELEMETRY_TOPIC), "partition": F.lit(0), "offset": F.col("row_id")})
+        records.drop("row_id").write.mode("overwrite").parquet(f"{folder}/log/batch_id={batch_id}")
+    return J.start_query(telemetry_stream(spark, data_dir, rows_per_second), "generate_telemetry_stream",
+                         f"{folder}/checkpoint", sink=sink, available_now=False, processing_time="1 second")
+
+
+def generate_telemetry_stream(spark: SparkSession, data_dir: str, n: int = 1_000_000, rows_per_second: int = 250_000,
+                              folder: str | None = None) -> DataFrame:
+    """The first ``n`` rows of the telemetry stream, each appended to a log once, whatever stops in between."""
+    base = folder or run_dir(spark, "generate_telemetry_stream")
+    query = start_generator(spark, data_dir, base, n, rows_per_second)
     try:
         # batches are numbered from 0 and all of one size
-        while q.isActive and (q.lastProgress is None or (q.lastProgress["batchId"] + 1) * rows_per_batch < n):
-            q.awaitTermination(0.5)
+        while query.isActive and (query.lastProgress is None or (query.lastProgress["batchId"] + 1) * rows_per_second < n):
+            query.awaitTermination(0.5)
+        failed = query.exception()
     finally:
-        q.stop()
-    rows = J.read_emissions(spark, f"{base}/out").drop("batch_id")
-    return rows.filter(F.col("row_id") < F.lit(n))
+        query.stop()
+    if failed is not None:
+        raise failed
+    return J.read_emissions(spark, f"{base}/rows").drop("batch_id")
