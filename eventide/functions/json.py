@@ -75,3 +75,10 @@ def is_present(obj: Column, field: str) -> Column:
 def object_keys(text: Column) -> Column:
     """Top-level field names of a JSON object text."""
     return F.json_object_keys(text)
+
+
+def is_object(text: Column) -> Column:
+    """``text`` is exactly one JSON object; unlike :func:`parse_object`, repeated fields are allowed."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    alone &= F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))) == 2
+    return F.coalesce(text.rlike("(?s)" + _OBJECT_TEXT) & F.json_object_keys(text).isNotNull() & alone, F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions import json as J
 from eventide.operators.changelog import latest_by_key
 from eventide.plans import telemetry as TT
+from eventide.session import run_dir, stored
 from eventide.sources.registry import subject_versions
 from eventide.sources.tables import read_table
 
@@ -78,10 +79,18 @@ def gate_lines(lines: DataFrame, versions) -> DataFrame:
                         reason.alias("reason"))
 
 
-def contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every console line with whether the telemetry contract admits it, and why not."""
+def contract_gate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every console line with whether the telemetry contract admits it, and why not.
+
+    The lines also go to two tables, ``admitted`` and ``rejected``, in ``folder`` (by default a new one).
+    """
+    folder = folder or run_dir(spark, "contract_gate")
     versions = subject_versions(read_table(spark, data_dir, "schema_versions"), TT.SUBJECT)
-    return gate_lines(read_table(spark, data_dir, "console_lines"), versions)
+    gated = stored(gate_lines(read_table(spark, data_dir, "console_lines"), versions), f"{folder}/lines")
+    admitted, rejected = split_gate(gated)
+    admitted.select("line_no", "version").write.parquet(f"{folder}/admitted")
+    rejected.select("line_no", "reason").write.parquet(f"{folder}/rejected")
+    return gated
 
 
 def split_gate(gated: DataFrame) -> tuple[DataFrame, DataFrame]:
