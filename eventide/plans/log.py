@@ -13,7 +13,7 @@ from eventide.operators.changelog import latest_by_key
 from eventide.operators.numbering import numbered
 from eventide.operators.scans import running_count
 from eventide.session import run_dir, stored
-from eventide.sources.log import distinct_records, start_offset_filter
+from eventide.sources.log import distinct_log, distinct_records, start_offset_filter
 from eventide.sources.offsets import NamedReader
 from eventide.sources.tables import BINARY_LOG_SCHEMA, read_table
 
@@ -54,7 +54,7 @@ def replay_of(log: DataFrame, starts: Mapping[int, int] | None = None,
     if default_start is not None:
         listed = F.col("partition").isin(list(starts or {}))
         cond = F.when(listed, cond).otherwise(F.col("offset") >= F.lit(int(default_start)))
-    return distinct_records(log.filter(cond)).select(*REPLAY_COLUMNS)
+    return distinct_log(log.filter(cond)).select(*REPLAY_COLUMNS)
 
 
 def replay_next(log: DataFrame, reader: NamedReader, starts: Mapping[int, int] | None = None,
@@ -130,7 +130,7 @@ def repartition_of(log: DataFrame, partitions: int, folder: str) -> DataFrame:
     partition. New offsets follow the records' time.
     """
     by_key = key_partition(murmur2("key"), partitions)
-    records = distinct_records(log).withColumn(
+    records = distinct_log(log).withColumn(
         "new_partition", F.coalesce(by_key, F.pmod(F.col("partition"), F.lit(partitions))).cast("int"))
     return numbered(records, ["new_partition"], ["timestamp", "partition", "offset"], folder, "new_offset")
 

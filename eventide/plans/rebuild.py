@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from eventide.plans import alerts, devices, telemetry, windows
 from eventide.session import run_dir, stored
 from eventide.sinks.commits import CommitLog
-from eventide.sources.log import distinct_records
 from eventide.sources.registry import version_number
 from eventide.sources.tables import BINARY_LOG_SCHEMA, read_table
 
@@ -32,8 +31,8 @@ def rebuild_topics(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     complete, so a run that breaks off changes nothing and another run adds nothing twice.
     """
     folder, work = f"{root}/topics-{uuid.uuid4().hex}", run_dir(spark, "rebuild_topics")
-    decoded = telemetry.decoded_log(spark, data_dir, keep_raw=True).filter(F.col("status") == F.lit(telemetry.READING))
-    readings = stored(distinct_records(decoded).select("topic", *telemetry.FORWARD_COLUMNS, "raw_key", "raw_value",
+    decoded = telemetry.decoded_log(spark, data_dir, keep_raw=True, dedupe=True).filter(F.col("status") == F.lit(telemetry.READING))
+    readings = stored(decoded.select("topic", *telemetry.FORWARD_COLUMNS, "raw_key", "raw_value",
                                                        "headers"), f"{work}/readings")
     telemetry.send_readings(telemetry.hot_of(readings), folder, telemetry.HOT_TOPIC)
     telemetry.send_readings(telemetry.cool_of(readings), folder, telemetry.COOL_TOPIC)

@@ -26,7 +26,7 @@ from eventide.plans.users import spec_from_schema
 from eventide.session import run_dir, stored
 from eventide.sinks.log import publish
 from eventide.sinks.tables import ParquetTable
-from eventide.sources.log import distinct_records
+from eventide.sources.log import distinct_log, distinct_records, over_all_cores
 from eventide.sources.registry import RecordSchema, subject_versions
 from eventide.sources.tables import read_table
 
@@ -71,18 +71,19 @@ def readings_of(decoded: DataFrame, dedupe: bool = True) -> DataFrame:
     return distinct_records(readings) if dedupe else readings
 
 
-def decoded_log(spark: SparkSession, data_dir: str, keep_raw: bool = False) -> DataFrame:
+def decoded_log(spark: SparkSession, data_dir: str, keep_raw: bool = False, dedupe: bool = False) -> DataFrame:
+    """The telemetry log decoded; with ``dedupe`` one row per record, found before decoding."""
     log = read_table(spark, data_dir, "telemetry_records")
+    log = distinct_log(log) if dedupe else over_all_cores(log)
     return decode_records(log, telemetry_versions(spark, data_dir), keep_raw=keep_raw)
 
 
 def readings(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    return readings_of(decoded_log(spark, data_dir), dedupe=dedupe)
+    return readings_of(decoded_log(spark, data_dir, dedupe=dedupe), dedupe=False)
 
 
 def keyed_readings(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    keyed = readings(spark, data_dir, dedupe=False).filter(F.col("key").isNotNull())
-    return distinct_records(keyed) if dedupe else keyed
+    return readings(spark, data_dir, dedupe).filter(F.col("key").isNotNull())
 
 
 def stored_keyed_readings(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
@@ -100,8 +101,8 @@ def telemetry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     Records that can't be decoded go to the run's ``quarantine`` table with the reason.
     """
     folder = run_dir(spark, "telemetry_decode")
-    decoded = decoded_log(spark, data_dir)
-    rows = stored(distinct_records(decoded.filter(F.col("status") != F.lit(TOMBSTONE))), f"{folder}/decoded")
+    decoded = decoded_log(spark, data_dir, dedupe=True)
+    rows = stored(decoded.filter(F.col("status") != F.lit(TOMBSTONE)), f"{folder}/decoded")
     rejects_of(rows).write.parquet(f"{folder}/quarantine")
     return readings_of(rows, dedupe=False).select(*READING_COLUMNS)
 
@@ -156,13 +157,13 @@ def forward(spark: SparkSession, data_dir: str, pick: Callable[[DataFrame], Data
     """Append the picked readings' records, unchanged, to ``topic``; return the readings.
 
     ``topics`` is the folder that holds the topics, by default a new one. The
-    numbers of landed records read and of records forwarded are logged.
+    numbers of records read and of records forwarded are logged.
     """
     folder = run_dir(spark, topic)
     read, sent = Observation("read"), Observation("forwarded")
-    log = read_table(spark, data_dir, "telemetry_records").observe(read, F.count(F.lit(1)).alias("records"))
+    log = distinct_log(read_table(spark, data_dir, "telemetry_records")).observe(read, F.count(F.lit(1)).alias("records"))
     picked = pick(readings_of(decode_records(log, telemetry_versions(spark, data_dir), keep_raw=True), dedupe=False))
-    rows = stored(distinct_records(picked).select(*FORWARD_COLUMNS, "raw_key", "raw_value", "headers")
+    rows = stored(picked.select(*FORWARD_COLUMNS, "raw_key", "raw_value", "headers")
                   .observe(sent, F.count(F.lit(1)).alias("records")), f"{folder}/rows")
     send_readings(rows, topics or folder, topic)
     logging.getLogger(__name__).info("%s: %d records read, %d forwarded", topic, read.get["records"], sent.get["records"])
@@ -241,7 +242,7 @@ def telemetry_log_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     Records that can't be decoded stay out and go to the run's ``quarantine`` table with the reason.
     """
     folder = run_dir(spark, "telemetry_log_upgrade")
-    decoded = stored(distinct_records(decoded_log(spark, data_dir, keep_raw=True)), f"{folder}/decoded")
+    decoded = stored(decoded_log(spark, data_dir, keep_raw=True, dedupe=True), f"{folder}/decoded")
     rejects_of(decoded).write.parquet(f"{folder}/quarantine")
     return stored(upgrade_of(decoded, telemetry_versions(spark, data_dir)), f"{folder}/log")
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import run_dir, stored
 from eventide.sources.tables import BINARY_LOG_SCHEMA
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -64,6 +65,28 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(list(RECORD_ID))
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """A scanned table that comes in fewer parts than there are cores, dealt over all of them.
+
+    For work that costs much more than reading. Large tables have more parts and stay as they are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def distinct_log(log: DataFrame) -> DataFrame:
+    """:func:`distinct_records` for a stored log: only records that landed twice are shuffled with their values.
+
+    Their ids are found first and stored. They are few, so Spark sees from the size of that table that it can
+    broadcast it, and falls back to a shuffled join if they are many.
+    """
+    ids = list(RECORD_ID)
+    twice = stored(log.groupBy(*ids).count().filter("count > 1").select(*ids),
+                   f"{run_dir(log.sparkSession, 'repeated_records')}/ids")
+    once = over_all_cores(log).join(twice, ids, "left_anti").select(*log.columns)
+    return once.unionByName(log.join(twice, ids, "left_semi").dropDuplicates(ids).select(*log.columns))
+
+
 def start_offset_filter(starts: Mapping[int, int] | None) -> Column:
     """Predicate ``offset >= start`` of the record's partition.
 
