@@ -29,7 +29,7 @@ PIECES = regex.compile(SPLIT)
 # A space that belongs to a longer run of white space: there, words can't be cut at each space.
 IRREGULAR = re.compile(r"\s (?!\S)|[\x1c-\x1f]")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 WORD_GROUPS = 1024
 CACHED_WORDS = 2_000_000
 
@@ -107,11 +107,27 @@ def block_key(packed: bytes) -> bytes:
     return hashlib.blake2b(packed, digest_size=16).digest()
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
+def grouped_words(texts: list[str | None]) -> dict[int, list[bytes]]:
+    """The distinct words of ``texts`` by the group that encodes them, each group in one order."""
+    words, later = set(), set()
+    for value in texts:
+        head, rest = words_of(value or "")
+        words.update(head)
+        later.update(rest)
+    words.update(" " + w for w in later)
+    groups = defaultdict(list)
+    for word in words:
+        raw = word.encode()
+        groups[zlib.crc32(raw) % WORD_GROUPS].append(raw)
+    return {group: sorted(members) for group, members in groups.items()}
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids",
+           keep_text: bool = True) -> DataFrame:
     """``docs`` with ``ids``: the text's token ids as little-endian unsigned 32-bit integers.
 
     Nulls and empty texts have no ids. Repeated rows are encoded each, whatever their keys. Every
-    other column is kept; one already named ``ids`` is replaced.
+    other column is kept (the text only with ``keep_text``); one already named ``ids`` is replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop(ids) if ids != text else docs
@@ -119,21 +135,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
 
     def vocabularies(batches):
         for block in blocks(batches, text):
-            words, later = set(), set()
-            for value in block.column(text).to_pylist():
-                head, rest = words_of(value or "")
-                words.update(head)
-                later.update(rest)
-            words.update(" " + w for w in later)
-            groups = defaultdict(list)
-            for word in words:
-                raw = word.encode()
-                groups[zlib.crc32(raw) % WORD_GROUPS].append(raw)
+            groups = grouped_words(block.column(text).to_pylist())
             key = block_key(pack_rows(block))
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([key] * len(groups), pa.binary()),
                 "word_group": pa.array(list(groups), pa.int32()),
-                "words": pa.array([pack_items(sorted(g)) for g in groups.values()], pa.binary())})
+                "words": pa.array([pack_items(g) for g in groups.values()], pa.binary())})
 
     def answers(batches):
         encoder = WordEncoder(shared.value)
@@ -141,8 +148,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
             found = [pack_items([encoder(w.decode()) for w in unpack_items(p)])
                      for p in batch.column("words").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("words"), pa.array(found, pa.binary())],
-                ["block", "words", "word_ids"])
+                [batch.column("block"), batch.column("word_group"), pa.array(found, pa.binary())],
+                ["block", "word_group", "word_ids"])
 
     def packed(batches):
         for block in blocks(batches, text):
@@ -151,24 +158,29 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
                                               "rows": pa.array([rows], pa.binary())})
 
     def assemble(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        known: dict[str, bytes] = {}
-        for words, found in zip(vocabulary.column("words").to_pylist(), vocabulary.column("word_ids").to_pylist()):
-            known.update(zip(map(bytes.decode, unpack_items(words)), unpack_items(found)))
-        spaced = {w[1:]: i for w, i in known.items() if w[:1] == " "}
-        out = []
-        for rows in texts.column("rows").to_pylist():
-            table = unpack_rows(rows)
-            encoded = []
-            for value in table.column(text).to_pylist():
-                head, rest = words_of(value or "")
-                encoded.append(b"".join([*map(known.__getitem__, head), *map(spaced.__getitem__, rest)]))
-            out.append(table.append_column(ids, pa.array(encoded, pa.binary())))
-        return pa.concat_tables(out) if out else result.empty_table()
+        # Blocks that share a key hold the same texts, so one of them gives the words of all.
+        tables = [unpack_rows(rows) for rows in texts.column("rows").to_pylist()]
+        answered = dict(zip(vocabulary.column("word_group").to_pylist(), vocabulary.column("word_ids").to_pylist()))
+        first, later = {}, {}
+        for group, words in grouped_words(tables[0].column(text).to_pylist()).items():
+            for word, found in zip(words, unpack_items(answered[group])):
+                if word[:1] == b" ":
+                    later[word[1:].decode()] = found
+                else:
+                    first[word.decode()] = found
+        encoded = []
+        for value in tables[0].column(text).to_pylist():
+            head, rest = words_of(value or "")
+            encoded.append(b"".join([*(later[w[1:]] if w[:1] == " " else first[w] for w in head),
+                                     *map(later.__getitem__, rest)]))
+        found = pa.array(encoded, pa.binary())
+        return pa.concat_tables([t.append_column(ids, found).select(result.names) for t in tables])
 
     vocabulary = (docs.mapInArrow(vocabularies, "block binary, word_group int, words binary")
                   .repartition("word_group")
-                  .mapInArrow(answers, "block binary, words binary, word_ids binary"))
-    schema = docs.withColumn(ids, F.lit(b"")).schema
+                  .mapInArrow(answers, "block binary, word_group int, word_ids binary"))
+    out = docs.withColumn(ids, F.lit(b""))
+    schema = (out if keep_text else out.drop(text)).schema
     from pyspark.sql.pandas.types import to_arrow_schema
     result = to_arrow_schema(schema)
     return (docs.mapInArrow(packed, "block binary, rows binary").groupBy("block")
@@ -197,7 +209,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", out: s
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the ids decoded again."""
-    encoded = encode(docs.select("doc_id", "text"), ranks).select("doc_id", "ids")
+    encoded = encode(docs.select("doc_id", "text"), ranks, keep_text=False)
     return decode(encoded, ranks).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
