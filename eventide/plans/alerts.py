@@ -233,6 +233,13 @@ def sensor_alerts_of(readings_df: DataFrame, rules: Sequence[tuple[str, str, flo
     return out.withColumn("document", F.to_json(doc))
 
 
-def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that cross the default sensor bounds, one document per crossing."""
-    return sensor_alerts_of(TT.readings(spark, data_dir), DEFAULT_SENSOR_RULES)
+def sensor_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Readings that cross the default sensor bounds, one document per crossing.
+
+    The documents are written as JSON lines to ``documents`` in ``folder`` (by default a new one), as a
+    document store loads them.
+    """
+    folder = folder or run_dir(spark, "sensor_alerts")
+    rows = stored(sensor_alerts_of(TT.readings(spark, data_dir), DEFAULT_SENSOR_RULES), f"{folder}/rows")
+    rows.select("document").write.text(f"{folder}/documents")
+    return rows
