@@ -102,23 +102,23 @@ def load_sales(spark: SparkSession, records: DataFrame, location: str, quarantin
     """Load records into the sales table at ``location``; return the table.
 
     Creates the table if missing, refuses keys the table already holds, and
-    appends rejects with their reason to ``quarantine``. Records are told apart
-    by topic, partition and offset; those of an earlier load are skipped, so
-    loading them again adds nothing to either place.
+    appends rejects with their reason to ``quarantine``. Rows keep their record's
+    topic, partition and offset in both places. Records found there are skipped,
+    so loading them again adds nothing, also after a load that broke off.
     """
     table = ParquetTable(spark, location)
     table.create_if_missing(SALES_TABLE)
     position = ["topic", "partition", "offset"]
-    seen = unless_missing(lambda: spark.read.parquet(f"{table.location}/loaded"))
-    new = records if seen is None else records.join(seen, position, "left_anti")
+    new = records
+    for seen in (table.sources(position), unless_missing(lambda: spark.read.parquet(quarantine))):
+        new = new if seen is None else new.join(seen.select(*position), position, "left_anti")
     # Stored once: appending to the table would otherwise change what a later read of it classifies.
     classified = f"{run_dir(spark, 'load_sales')}/classified"
     resolve_keys(checked_sales(new, load_time), table.read()).write.parquet(classified)
     marked = spark.read.parquet(classified)
-    table.append(marked.filter(F.col("reason").isNull()).select(*SALES_COLUMNS))
+    table.append(marked.filter(F.col("reason").isNull()), position)
     (marked.filter(F.col("reason").isNotNull()).select(*position, "transaction_id", "reason")
      .write.mode("append").parquet(quarantine))
-    marked.select(*position).write.mode("append").parquet(f"{table.location}/loaded")
     return table.read()
 
 

@@ -14,6 +14,7 @@ load into a relational database.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,12 +119,21 @@ class ParquetTable:
         return data.select(*[(F.col(c.name) if c.name in held else F.lit(None)).cast(c.type).alias(c.name)
                              for c in spec.columns])
 
-    def append(self, rows: DataFrame) -> None:
-        """Append rows cast to the table's column types; missing columns are null."""
+    def append(self, rows: DataFrame, source: Sequence[str] = ()) -> None:
+        """Append rows cast to the table's column types; missing columns are null.
+
+        The ``source`` columns of ``rows`` say where each row comes from. They are stored in the same step
+        under a leading underscore and aren't columns of the table; see :meth:`sources`.
+        """
         spec = self.spec()
         cols = [(F.col(c.name) if c.name in rows.columns else F.lit(None)).cast(c.type).alias(c.name)
                 for c in spec.columns]
-        rows.select(*cols).write.mode("append").parquet(self.data_path)
+        rows.select(*cols, *[F.col(c).alias(f"_{c}") for c in source]).write.mode("append").parquet(self.data_path)
+
+    def sources(self, source: Sequence[str]) -> DataFrame | None:
+        """Where the rows appended so far come from; None before the first."""
+        data = unless_missing(lambda: self.spark.read.parquet(self.data_path))
+        return None if data is None else data.select(*[F.col(f"_{c}").alias(c) for c in source])
 
 
 def constraint_reason(spec: TableSpec):

@@ -72,3 +72,17 @@ def test_a_damaged_position_is_an_error_and_a_missing_one_the_beginning(spark, t
     with pytest.raises(Exception):
         NamedReader(spark, str(tmp_path), "damaged").position()
 
+
+def test_a_sales_load_that_broke_off_goes_on(spark, small, tmp_path):
+    records = sales.sales_records(spark, small)
+    load = lambda quarantine: sales.load_sales(spark, records, f"{tmp_path}/table", str(quarantine),
+                                               load_time=F.date_trunc("second", F.col("timestamp")))
+    Path(tmp_path, "file").write_text("stands where a folder should be")
+    with pytest.raises(Exception):  # the table is written by then, the quarantine isn't
+        load(tmp_path / "file" / "rejects")
+    for _ in range(2):
+        load(tmp_path / "rejects")
+    columns = ["partition", "offset", "transaction_id", "reason"]
+    rows = lambda df: sorted(map(tuple, df.select(*columns).collect()), key=repr)
+    assert rows(spark.read.parquet(f"{tmp_path}/rejects")) == rows(sales.sales_load_rejects(spark, small))
+    assert sales.ParquetTable(spark, f"{tmp_path}/table").read().count() == sales.sales_load(spark, small).count() > 0
