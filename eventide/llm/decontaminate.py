@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.columns import spare
+
 BLOCK_ITEMS = 20_000
 SEED_WORDS = 3
 SEED_RATE = 1e-6  # a seed is rarer than this at any one place of the corpus, were words independent
@@ -155,8 +157,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", out: s
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return with_leaks(docs, benchmark, out="_leaks").where(F.size("_leaks") == 0).select(docs.columns)
+    """The documents that hold no benchmark item; null texts hold none, and repeated rows all stay or all go."""
+    leaks = spare(docs, "_leaks")
+    return with_leaks(docs, benchmark, out=leaks).where(F.size(leaks) == 0).select([f"`{c}`" for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.columns import spare
+
 TRAINING_ROWS = 20_000
 TREES = 60
 DEPTH = 3
@@ -90,6 +92,9 @@ def _grow(rows, cuts, gradient, curvature, inside, bounds, found) -> np.ndarray:
                for side in (True, False))
 
 
+UNTAUGHT = RuleEnsemble(0.0, {})  # what fitting no labels gives
+
+
 def fit(rows: dict[str, np.ndarray], labels: np.ndarray) -> RuleEnsemble:
     """Grow trees, take their paths as rules, and weight these by lasso logistic regression.
 
@@ -141,13 +146,20 @@ def with_score(docs: DataFrame, model: RuleEnsemble, out: str = "score") -> Data
     """``docs`` with the probability of good quality in ``out``; null texts count as empty."""
     values = statistics(F.col("text"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != out]
-    stats = docs.select(*kept, F.struct(*[v.cast("double").alias(n) for n, v in values.items()]).alias("_statistics"))
-    return stats.select(*kept, model.score({n: F.col(f"_statistics.{n}") for n in values}).alias(out))
+    name = spare(docs, "_statistics")
+    stats = docs.select(*kept, F.struct(*[v.cast("double").alias(n) for n, v in values.items()]).alias(name))
+    return stats.select(*kept, model.score({n: F.col(f"{name}.{n}") for n in values}).alias(out))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score at least ACCEPTED."""
-    return with_score(docs, train(docs, labels), "_quality").where(F.col("_quality") >= ACCEPTED).select(docs.columns)
+    """The documents that score at least ACCEPTED; all of them if no label of theirs can be learnt from.
+
+    Null texts are judged as empty ones, and repeated rows all stay or all go.
+    """
+    model, score = train(docs, labels), spare(docs, "_quality")
+    if model == UNTAUGHT:
+        return docs
+    return with_score(docs, model, score).where(F.col(score) >= ACCEPTED).select([f"`{c}`" for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.columns import spare
+
 SCOPE = 300
 ASSIGN_GROUP = 2
 # kind: pattern, least length (of the value for "assign", of the match otherwise), is it a secret
@@ -76,16 +78,18 @@ def with_spans(docs: DataFrame, out: str = "spans") -> DataFrame:
     Repeated rows, and rows without doc_id, each get the spans of their own text.
     """
     rank = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
-    spans = (link(parts(docs)).groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", rank[F.col("kind")].alias("rank"), "end", "kind"))).alias("_spans")))
+    doc, key, found = (spare(docs, name) for name in ("_doc", "_key", "_spans"))
+    spans = (link(parts(docs)).groupBy(F.col("doc_id").alias(doc), F.col("text_key").alias(key))
+             .agg(F.sort_array(F.collect_list(F.struct("start", rank[F.col("kind")].alias("rank"), "end", "kind"))).alias(found)))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != out]
-    return (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc")) & (_text_key() == F.col("_key")), "left")
-            .select(*kept, F.coalesce("_spans", F.array().cast(SPANS)).alias(out)))
+    return (docs.join(spans, F.col("doc_id").eqNullSafe(F.col(doc)) & (_text_key() == F.col(key)), "left")
+            .select(*kept, F.coalesce(found, F.array().cast(SPANS)).alias(out)))
 
 
 def drop_secrets(docs: DataFrame) -> DataFrame:
-    """The documents without any credential."""
-    return with_spans(docs, "_found").where(F.size("_found") == 0).select(docs.columns)
+    """The documents without any credential; null texts have none, and repeated rows all stay or all go."""
+    found = spare(docs, "_found")
+    return with_spans(docs, found).where(F.size(found) == 0).select([f"`{c}`" for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
