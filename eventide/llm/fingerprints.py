@@ -8,16 +8,19 @@ texts that share most of their paragraphs have similar vectors. Only built-in SQ
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.numbering import numbered
+from eventide.session import run_dir, stored
+
 # Group 1 has two words of one line, or its only one. Of these the first is passed, and the second too if it ends the line.
 PIECE = r"(?=([^ \t-\r]+(?:[ \t]+[^ \t-\r]+)?))[^ \t-\r]++(?:[ \t]+[^ \t-\r]++(?![ \t]+[^ \t-\r]))?"
 COMPONENTS = 30
 COUNTER_BITS = 30  # no text that Spark can hold has 2^30 pieces
 COUNTERS = sum(1 << at for at in range(0, 60, COUNTER_BITS))  # a component holds two counters
 WHOLE = (1 << 60) - 1
-NEIGHBOURS = 512
+START = 32
 
 
 def fingerprints(docs: DataFrame, keys: list[str], texts: list[str]) -> DataFrame:
@@ -79,39 +82,54 @@ def as_text(vector: Column) -> Column:
     return F.lower(F.array_join(F.transform(vector, lambda x: F.lpad(F.hex(x), 15, "0")), ""))
 
 
-def with_next(docs: DataFrame, *columns: str) -> DataFrame:
-    """``docs`` with a struct ``next`` of the next document's ``columns``.
+def in_order(docs: DataFrame, folder: str) -> DataFrame:
+    """Each different row of ``docs`` once, as small facts, with the row that follows it.
 
-    The next document has the next lower doc_id, and the first follows the last. Rows with one
-    doc_id follow each other by their columns; those without an id come last. Documents are sorted
-    in small ranges of ids, and only the highest one of a range is needed by the range above.
+    Rows go by descending doc_id, those without one last; rows with one doc_id go by their first characters
+    and then by a hash. The first row follows the last. ``copies`` says how often the row stands in ``docs``.
     """
-    docs = docs.withColumn("_range", F.coalesce(F.floor(F.col("doc_id") / NEIGHBOURS), F.lit(-1 << 62)))
-    heads = docs.groupBy("_range").agg(F.max("doc_id").alias("_head"))
-    every = Window.partitionBy(F.lit(0))  # one small row for each range of ids
-    above = heads.select(F.col("_range").alias("_above"), F.coalesce(
-        F.lead("_range").over(every.orderBy(F.desc("_range"))), F.max("_range").over(every)).alias("_range"))
-    first = (docs.join(heads, "_range").where(F.col("doc_id").eqNullSafe(F.col("_head"))).groupBy("_range")
-             .agg(F.min(F.struct(*columns)).alias("_first")).join(above, "_range")
-             .select(F.col("_above").alias("_range"), "_first"))
-    inside = Window.partitionBy("_range").orderBy(F.desc_nulls_last("doc_id"), *columns)
-    return (docs.withColumn("next", F.lead(F.struct(*columns)).over(inside)).join(first, "_range")
-            .withColumn("next", F.coalesce("next", "_first")).drop("_range", "_first"))
+    facts = docs.groupBy("id", "key").agg(F.count(F.lit(1)).alias("copies"), F.max("doc_id").alias("doc_id"),
+                                          F.max(F.length("text")).alias("n_chars"), F.min(F.substring("text", 1, START)).alias("start"))
+    rows = stored(numbered(facts, [], [F.desc_nulls_last("doc_id"), "start", "key"], f"{folder}/sorted", "place", "places")
+                  .drop("start"), f"{folder}/order")
+    before = F.pmod(F.col("place") - 1, F.col("places")).alias("place")
+    return rows.join(rows.select(before, F.col("id").alias("next_id"), F.col("key").alias("next_key")), "place").drop("place", "places")
 
 
 def edit_report(docs: DataFrame) -> DataFrame:
-    """How fingerprints follow an edit that replaces a text's last third by the next text's beginning."""
-    pair = with_next(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text")
-    size = F.length("text")
-    third = F.floor(size / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - third), F.substring("next.text", F.lit(1), third))
-    texts = (pair.select("doc_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"), F.col("next.text").alias("next"))
-             .withColumn("edited_sha256", F.sha2("edited", 256)))
-    found = fingerprints(texts, ["doc_id", "n_chars", "edited_sha256"], ["text", "edited", "next"])
-    return found.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("text")).alias("fingerprint"),
-                        as_text(F.col("edited")).alias("edited_fingerprint"),
-                        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-                        likeness(F.col("text"), F.col("next")).alias("near_next"))
+    """How fingerprints follow an edit that replaces a text's last third by the next text's beginning.
+
+    Null texts are empty. Repeated rows all stay: each is followed by its next copy, the last by the next document.
+    Texts are shuffled once; a document gets only the beginning of the next one, and its small fingerprint.
+    """
+    folder = run_dir(docs.sparkSession, "fingerprints")
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(text, F.col("doc_id").isNull()).alias("key"),
+                       text.alias("text"))
+    order = in_order(docs, folder)
+    texts = docs.groupBy("id", "key").agg(F.first("text").alias("text"))
+    third = F.floor(F.col("n_chars") / 3).cast("int")
+
+    wanted = order.select(F.col("next_id").alias("id"), F.col("next_key").alias("key"), F.col("id").alias("to_id"),
+                          F.col("key").alias("to_key"), third.alias("third"))
+    sent = texts.join(wanted, ["id", "key"]).select(F.col("to_id").alias("id"), F.col("to_key").alias("key"),
+                                                    F.substring("text", F.lit(1), F.col("third")).alias("beginning"))
+    both = texts.join(order.select("id", "key", "copies", third.alias("third")), ["id", "key"]).join(sent, ["id", "key"])
+    own = F.struct(F.lit(True).alias("copy"), F.substring("text", F.lit(1), F.col("third")).alias("beginning"))
+    ends = F.array(F.struct(F.lit(False).alias("copy"), "beginning"))
+    both = both.withColumn("end", F.explode(F.when(F.col("copies") > 1, F.array_append(ends, own)).otherwise(ends)))
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - F.col("third")), F.col("end.beginning"))
+    pairs = both.select("id", "key", "end.copy", "text", edited.alias("edited")).withColumn("edited_sha256", F.sha2("edited", 256))
+    found = stored(fingerprints(pairs, ["id", "key", "copy", "edited_sha256"], ["text", "edited"])
+                   .join(order, ["id", "key"]), f"{folder}/found")
+
+    after = found.where(~F.col("copy")).select(F.col("id").alias("next_id"), F.col("key").alias("next_key"), F.col("text").alias("next"))
+    near_next = F.when(F.col("copy"), 1.0).otherwise(likeness(F.col("text"), F.col("next")))
+    times = F.when(F.col("copy"), F.col("copies") - 1).otherwise(1).cast("int")
+    return (found.join(after, ["next_id", "next_key"]).withColumn("time", F.explode(F.array_repeat(F.lit(0), times)))
+            .select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", as_text(F.col("text")).alias("fingerprint"),
+                    as_text(F.col("edited")).alias("edited_fingerprint"), likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+                    near_next.alias("near_next")))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

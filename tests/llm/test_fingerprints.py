@@ -84,6 +84,11 @@ def test_edits_of_all_documents(spark):
 
 
 def test_documents_without_id_or_with_a_shared_one(spark):
-    docs = spark.createDataFrame([(None, "x"), (None, "y"), (3, "a"), (3, "b"), (3, "b")], "doc_id long, text string")
-    linked = fingerprints.with_next(docs, "text").select("doc_id", "text", "next.text").collect()
-    assert sorted((r[0] or 0, r[1], r[2]) for r in linked) == [(0, "x", "y"), (0, "y", "a"), (3, "a", "b"), (3, "b", "b"), (3, "b", "x")]
+    rows = [(3, "aaa"), (3, "bbb"), (3, "bbb"), (3, "bbb"), (0, "ccc"), (None, "ccc"), (None, "xxx"), (None, "yyy")]
+    expected = [(k, hashlib.sha256((t[:2] + after[0]).encode()).hexdigest(), t == after)
+                for (k, t), (_, after) in zip(rows, rows[1:] + rows[:1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = fingerprints.edit_report(docs).collect()
+    assert Counter((r.doc_id, r.edited_sha256, r.near_next == 1.0) for r in got) == Counter(expected)
+    lone = fingerprints.edit_report(docs.where("doc_id = 0")).collect()
+    assert [(r.doc_id, r.near_next, r.near_edited) for r in lone] == [(0, 1.0, 1.0)]
