@@ -1,9 +1,8 @@
 """Removes word passages that an earlier document, or an earlier place, already holds.
 
-Windows of LENGTH words are the edges of a De Bruijn graph, whose nodes are the words that two
-neighbouring windows share. Runs of edges without a branch are compacted into paths, which joins
-compare as wholes; only at branches are single edges compared. The first place of each path or edge
-tells which copies repeat it. See ``repeats`` for how the work is spread.
+Neighbouring windows of LENGTH words that share their rarest-looking words form paths, which joins
+compare as wholes. Only where paths differ are single windows compared. The first place of each path or
+window tells which copies repeat it. See ``repeats`` for how the work is spread.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(batches):
         for batch in batches:
             kept, size, removed = [], [], []
-            for text, runs in zip(batch.column("text").to_pylist(), batch.column("_runs").to_pylist()):
+            for text, runs in zip(*(c.to_pylist() for c in batch.columns[-2:])):
                 words = (text or "").encode().split()
                 gone = repeats.covered(runs, length, len(words)) if runs else np.zeros(len(words), bool)
                 left = [w for w, g in zip(words, gone.tolist()) if not g] if runs else words
@@ -54,7 +53,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(kept, pa.string()), pa.array(size, pa.int64()),
                                               pa.array(removed, pa.int64())], [*batch.schema.names[:-2], *names])
 
-    return joined.mapInArrow(cut, joined.drop("text", "_runs").withColumns(new).schema)
+    return joined.mapInArrow(cut, joined.drop(*joined.columns[-2:]).withColumns(new).schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

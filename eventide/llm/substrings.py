@@ -1,7 +1,7 @@
 """Removes long byte strings that stand anywhere else in the corpus.
 
-The suffixes of all documents are compared by polynomial prefix hashes, so that comparing two of
-them never reads their bytes. See ``repeats`` for how the work is spread.
+Strings are compared by polynomial prefix hashes. Strings that are found equal where their surroundings
+differ are also compared byte by byte. See ``repeats`` for how the work is spread.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from eventide.llm import repeats
 
 LENGTH = 200
 ANCHOR = 48
-BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype="u8")
 
 
 def byte_items(data: bytes) -> np.ndarray:
-    return BYTE_VALUES[np.frombuffer(data, "u1")]
+    return np.frombuffer(data, "u1")
 
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -37,7 +36,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(batches):
         for batch in batches:
             kept, removed, spans = [], [], []
-            for text, runs in zip(batch.column("text").to_pylist(), batch.column("_runs").to_pylist()):
+            for text, runs in zip(*(c.to_pylist() for c in batch.columns[-2:])):
                 data = np.frombuffer((text or "").encode(), "u1")
                 gone = repeats.covered(runs, length, len(data))
                 kept.append(data[~gone].tobytes())
@@ -46,7 +45,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
                                               pa.array(spans, pa.int64())], [*batch.schema.names[:-2], *names])
 
-    return joined.mapInArrow(cut, joined.drop("text", "_runs").withColumns(new).schema)
+    return joined.mapInArrow(cut, joined.drop(*joined.columns[-2:]).withColumns(new).schema)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from eventide.llm import passages, substrings
+from eventide.llm import passages, repeats, substrings
 
 
 def plain_bytes(docs: list[bytes], length: int) -> list[bytes]:
@@ -60,12 +61,29 @@ def test_repeated_passages_match_plain_scan(spark, texts):
     assert [r.n_words for r in rows] == [len(t.encode().split()) for t in texts]
 
 
+@pytest.mark.parametrize("later_only", [False, True])
+def test_anchors_with_many_paths(spark, texts, later_only):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = []
+    for most in (1, 3, 10_000):
+        runs = repeats.repeated(docs, substrings.byte_items, 200, 48, later_only, most).collect()
+        places.append({(r.doc_id, r.start + i) for r in runs for i in range(r.n)})
+    assert places[0] == places[1] == places[2] != set()
+
+
+def test_equal_hashes_are_verified(monkeypatch):
+    items = np.frombuffer(b"abcdXabcdYabce", "u1")
+    monkeypatch.setattr(repeats.Hashes, "runs", lambda self, start, end: np.zeros(len(start), "u8"))
+    assert repeats.repeated_starts(items, np.array([0, 5, 10]), 4, False).tolist() == [True, True, False]
+    assert repeats.repeated_starts(items, np.array([0, 5, 10]), 4, True).tolist() == [False, True, False]
+
+
 def test_odd_rows(spark, texts):
     long = " ".join(map(str, range(300)))
     rows = [(1, None), (2, long), (2, long), (None, long), (None, ""), (3, "new " + long)]
-    docs = spark.createDataFrame([(d, t, 1) for d, t in rows], "doc_id long, text string, start int")
+    docs = spark.createDataFrame([(d, t, 1, 2) for d, t in rows], "doc_id long, text string, start int, _runs int")
     cut = substrings.remove_repeated(docs)
-    assert cut.columns == ["doc_id", "start", "kept", "n_removed", "n_spans"]
+    assert cut.columns == ["doc_id", "start", "_runs", "kept", "n_removed", "n_spans"]
     assert sorted(bytes(r.kept) for r in cut.collect()) == [b""] * 5 + [b"new "]
     left = passages.remove_repeated(docs).collect()
     assert len(left) == 6 and [r.kept for r in left if r.doc_id == 3] == ["new"]
@@ -73,9 +91,6 @@ def test_odd_rows(spark, texts):
 
 
 def test_a_text_longer_than_a_chunk():
-    import numpy as np
-
-    from eventide.llm import repeats
     data = np.random.default_rng(1).integers(0, 255, 3 * repeats.CHUNK // 2, dtype="u1").tobytes()
     start, n, _, _ = repeats.paths(substrings.byte_items(data), 200, 48)
     assert n.sum() == len(data) - 199 and (start[1:] == start[:-1] + n[:-1]).all()
