@@ -4,9 +4,9 @@ Every window has an anchor, the first of its k-item runs with the least hash. Eq
 equal anchors, so only windows whose anchor's hash occurs twice need a closer look. Neighbouring
 windows with one anchor form a path, which is stored as a single row: its place, its length and a
 hash of all its items. Paths that occur whole elsewhere are settled by that hash. Where paths of one
-anchor differ, one copy of each is sent with its items to the task of that anchor. There its windows are
-sorted by their hashes, and equal neighbours are compared item by item. Anchors with more different
-paths than one task should hold have their windows compared by hash in a join.
+anchor differ, one copy of each is sent with its items to the task of that anchor. There their suffixes are
+sorted (see ``suffixes``), or their windows by hashes, and what is found equal is compared item by item.
+Anchors with more different paths than one task should hold have their windows compared by hash in a join.
 
 All grouping is by partial aggregation and plain joins, so a passage that a third of all documents
 share is one row from each task, and its copies can be split over many tasks.
@@ -45,14 +45,19 @@ class Hashes:
     def __init__(self, values: np.ndarray):
         values = BYTE_VALUES[values] if values.dtype == np.uint8 else values
         n = len(values) + 1
+        self.prefix = np.zeros(n, "u8")
+        np.cumsum(values * self.powers(n)[:-1], out=self.prefix[1:])
+
+    @staticmethod
+    def powers(n: int) -> np.ndarray:
+        """The first ``n`` powers of the base."""
         if len(Hashes._powers) < n:
             size = max(2 * n, 1 << 16)
             for name, base in (("_powers", BASE), ("_inverse", pow(BASE, -1, 1 << 64))):
                 table = np.full(size, base, "u8")
                 table[0] = 1
                 setattr(Hashes, name, np.multiply.accumulate(table))
-        self.prefix = np.zeros(n, "u8")
-        np.cumsum(values * self._powers[:n - 1], out=self.prefix[1:])
+        return Hashes._powers[:n]
 
     def runs(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((self.prefix[end] - self.prefix[start]) * self._inverse[start])
@@ -119,12 +124,13 @@ def same_document(other: DataFrame, docs: DataFrame):
 
 
 def repeated(docs: DataFrame, items: Callable[[bytes], np.ndarray], length: int, anchor: int, later_only: bool,
-             group_paths: int = GROUP_PATHS) -> DataFrame:
+             group_paths: int = GROUP_PATHS, compare: Callable[..., np.ndarray] | None = None) -> DataFrame:
     """Runs (doc_id, text_key, start, n) of ``n`` window starts whose window occurs elsewhere too.
 
     ``items`` turns a text's UTF-8 bytes into one unsigned number per item, of 8 or 64 bits. With
     ``later_only`` the first occurrence, by doc_id and then by place, is left out. A repeated row counts as
-    elsewhere, but not as earlier. Up to ``group_paths`` different paths of an anchor are compared in one task.
+    elsewhere, but not as earlier. Up to ``group_paths`` different paths of an anchor are compared in one task,
+    by ``compare`` if given (see ``suffixes.repeated_windows``), otherwise by sorting their windows.
     """
     folder = run_dir(docs.sparkSession, "repeats")
     docs = keyed(docs.select("doc_id", "text"))
@@ -182,7 +188,11 @@ def repeated(docs: DataFrame, items: Callable[[bytes], np.ndarray], length: int,
         path = np.repeat(np.arange(len(n)), n)
         inside = np.arange(len(path)) - np.repeat(np.cumsum(n) - n, n)
         joined = np.frombuffer(b"".join(table.column("items").to_pylist()), kind)
-        found = repeated_starts(joined, np.repeat(np.cumsum(size) - size, n) + inside, length, later_only)
+        begin = np.cumsum(size) - size
+        if compare:
+            found = compare(joined, begin, n, table.column("anchor").to_numpy().view("u8"), length, anchor)
+        else:
+            found = repeated_starts(joined, begin[path] + inside, length, later_only)
         first = np.flatnonzero(found & ((inside == 0) | ~np.concatenate([[False], found[:-1]])))
         last = np.flatnonzero(found & ((inside == n[path] - 1) | ~np.concatenate([found[1:], [False]])))
         rows = table.select(PLACE).take(pa.array(path[first])).combine_chunks()

@@ -1,7 +1,8 @@
 """Removes long byte strings that stand anywhere else in the corpus.
 
-Strings are compared by polynomial prefix hashes. Strings that are found equal where their surroundings
-differ are also compared byte by byte. See ``repeats`` for how the work is spread.
+Strings are compared by polynomial prefix hashes. Where the surroundings of an equal run differ, the suffixes
+that begin there are sorted, and their common extensions are verified byte by byte. See ``suffixes`` for
+the sort, and ``repeats`` for how the work is spread.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import repeats
+from eventide.llm import repeats, suffixes
 
 LENGTH = 200
 ANCHOR = 48
@@ -29,7 +30,8 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     empty. Columns already named like the new ones are replaced.
     """
     new = {"kept": F.lit(b""), "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long")}
-    found = repeats.repeated(docs, byte_items, length, min(ANCHOR, length), later_only=False)
+    found = repeats.repeated(docs, byte_items, length, min(ANCHOR, length), later_only=False,
+                             compare=suffixes.repeated_windows)
     names = list(new)
     joined = repeats.with_runs(docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (*new, "text")], "text"), found)
 
