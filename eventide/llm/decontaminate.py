@@ -23,15 +23,20 @@ from eventide.llm.columns import spare
 BLOCK_ITEMS = 20_000
 SEED_WORDS = 3
 SEED_RATE = 1e-6  # a seed is rarer than this at any one place of the corpus, were words independent
-MIN_WORDS = 8
+MIN_WORDS = 8  # shorter items count only as whole, unchanged copies
+SHORT_RATE = 1e-12  # and only if their words would meet more rarely than this at any one place
 MIN_SCORE = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
-WORD = re.compile(r"\w+")
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+ASCII_WORD = re.compile(r"\w+")
+WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
 LEAKS = "array<struct<item_id: long, score: double>>"
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Words in lower case; in scripts that put no spaces between words, single characters."""
+    text = (text or "").lower()
+    return (ASCII_WORD if text.isascii() else WORD).findall(text)
 
 
 def align(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -60,7 +65,10 @@ class Seeds:
         self.items = [(key, np.array([self.word[w] for w in ws], "i8")) for key, ws in items]
         rate = np.array([1.0, *((counts.get(w, 0) + 1) / (total + 1) for w in self.word)])
         places = []
+        self.short = np.array([len(ids) < MIN_WORDS for _, ids in self.items], bool)
         for n, (_, ids) in enumerate(self.items):
+            if self.short[n] and np.prod(rate[ids]) > SHORT_RATE:
+                continue
             chance = np.prod(np.lib.stride_tricks.sliding_window_view(rate[ids], SEED_WORDS), axis=1)
             rare = np.flatnonzero(chance <= max(SEED_RATE, np.quantile(chance, 0.25)))
             places += [(key, n, at) for key, at in zip(self.keys(ids)[rare].tolist(), rare.tolist())]
@@ -95,14 +103,14 @@ class Seeds:
                 begin = max(0, start - size // 2)
                 passage = ids[begin:max(0, start) + size * 5 // 2]
                 common = np.isin(self.items[n][1], passage).mean()
-                if common >= min_score:
+                if common >= (1 if self.short[n] else min_score):
                     wanted[n].append((row, np.pad(passage, (0, 3 * size - len(passage)))))
         best: dict[tuple[int, int], float] = {}
         for n, found in wanted.items():
             for i in range(0, len(found), 4096):
                 part = found[i:i + 4096]
                 for (row, _), score in zip(part, align(self.items[n][1], np.stack([p for _, p in part])).tolist()):
-                    if score >= min_score:
+                    if score >= (1 if self.short[n] else min_score):
                         best[row, n] = max(score, best.get((row, n), 0))
         out = [[] for _ in texts]
         for (row, n), score in sorted(best.items()):
@@ -131,19 +139,21 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", out: s
                min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` with ``out``: the benchmark items that the text holds, with their alignment scores.
 
-    Items of fewer than MIN_WORDS words are left out, as ordinary text repeats them by chance; so
-    are null items. Null and empty texts hold nothing. Repeated items are reported each time.
+    Items of fewer than MIN_WORDS words must stand there unchanged, and are never reported if their words
+    are so common, or so few (below SEED_WORDS), that ordinary text repeats them by chance. Null items are left
+    out. Null and empty texts hold nothing. Repeated items are reported each time.
     """
     docs = docs.drop(out).withColumn(out, F.array().cast(LEAKS))
+    source = docs.select(text)  # words are counted here, not behind the search for earlier blocks
     items = benchmark.select("item_id", "text").where("text is not null")
     parts = -(-items.count() // BLOCK_ITEMS)
     for part in range(parts):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        block = [(r.item_id, ws) for r in block if len(ws := words_of(r.text)) >= MIN_WORDS]
+        block = [(r.item_id, ws) for r in block if len(ws := words_of(r.text)) >= SEED_WORDS]
         if not block:
             continue
         known = frozenset(w for _, ws in block for w in ws)
-        seeds = docs.sparkSession.sparkContext.broadcast(Seeds(block, *count_words(docs, known, text)))
+        seeds = docs.sparkSession.sparkContext.broadcast(Seeds(block, *count_words(source, known, text)))
 
         def run(batches, seeds=seeds):
             for batch in batches:
