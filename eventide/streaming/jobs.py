@@ -184,23 +184,25 @@ def alerts_stream(spark: SparkSession, telemetry: DataFrame, devices: DataFrame,
     versions = subject_versions(registry, TT.SUBJECT)
     schema = version_number(registry, A.ALERT_SUBJECT, 1)
     history = IntervalTable(spark, f"{folder}/devices")
-    envelope = ["key", "value", "topic", "partition", "offset", "timestamp"]
-    both = (_dedupe(telemetry).select(*envelope, "headers", F.lit(False).alias("device"))
-            .unionByName(devices.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-                                        *envelope[2:], F.lit(True).alias("device")), allowMissingColumns=True))
+    envelope = ["key", "topic", "partition", "offset", "timestamp"]
+    readings = TT.readings_of(decoded_stream(telemetry, versions), dedupe=False).filter(F.col("key").isNotNull())
+    both = (readings.select(*envelope, "id", "temperature", F.lit(False).alias("device"))
+            .unionByName(devices.select(*envelope, "value", F.lit(True).alias("device")), allowMissingColumns=True))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        changes = D.states_of(D.parse_devices(batch.filter("device").drop("id", "temperature"))).persist()
         try:
-            changes = batch.filter("device").withColumns({c: F.col(c).cast("string") for c in ("key", "value")})
-            history.apply(D.states_of(D.parse_devices(changes)), batch_id)
-            readings = TT.readings_of(TT.decode_records(batch.filter("NOT device"), versions), dedupe=False)
+            if batch_id and batch.isEmpty():  # Spark adds such batches to move its watermark on
+                return
+            history.apply(changes, batch_id)
             states = history.read().withColumnRenamed("valid_from", "timestamp")
-            alerts = A.alerts_asof(A.with_device_state(readings.filter(F.col("key").isNotNull()), states))
+            alerts = A.alerts_asof(A.with_device_state(batch.filter("NOT device"), states))
             out = f"{folder}/alerts/batch_id={batch_id}"
             alerts.write.mode("overwrite").parquet(out)
             A.send_alerts(spark.read.parquet(out), schema, topics, batch_id)
         finally:
+            changes.unpersist()
             batch.unpersist()
     return start_query(both, "stream_threshold_alerts", checkpoint, sink=sink, **trigger)
 
