@@ -3,52 +3,50 @@
 The default partitioner hashes the key bytes with 32-bit MurmurHash2 (seed
 0x9747b28c, m = 0x5bd1e995, r = 24) and places the record in partition
 ``(hash & 0x7fffffff) mod n``. Spark's own ``hash`` is Murmur3 and differs,
-so the hash is written here with built-in SQL: 32-bit arithmetic runs in
-BIGINT with explicit masks (every product stays below 2^63).
+so the hash is computed here from Arrow batches, four bytes of all distinct
+keys at a time.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEED = 0x9747B28C
-M = 0x5BD1E995
-MASK = 0xFFFFFFFF
-
-
-def _let(expr: str, body: str) -> str:
-    """Evaluate ``expr`` once and bind it to ``x`` in ``body``."""
-    return f"element_at(transform(array({expr}), x -> {body}), 1)"
-
-
-def murmur2_sql(key: str) -> str:
-    """SQL of the signed 32-bit MurmurHash2 of the binary column ``key``."""
-    h = f"hex({key})"
-    n = f"octet_length({key})"
-
-    def byte(j: str) -> str:
-        return f"CAST(conv(substr({h}, 2 * ({j}) + 1, 2), 16, 10) AS BIGINT)"
-
-    word = (f"({byte('4 * i')} | shiftleft({byte('4 * i + 1')}, 8) | shiftleft({byte('4 * i + 2')}, 16) "
-            f"| shiftleft({byte('4 * i + 3')}, 24))")
-    words = f"transform(filter(sequence(0, {n} DIV 4), i -> i < {n} DIV 4), i -> {word})"
-    mixed = (f"transform(transform(transform({words}, k -> (k * {M}) & {MASK}), "
-             f"k -> k ^ shiftright(k, 24)), k -> (k * {M}) & {MASK})")
-    body = f"aggregate({mixed}, ({SEED} ^ {n}) & {MASK}, (acc, k) -> ((acc * {M}) & {MASK}) ^ k)"
-    base = f"({n} - {n} % 4)"
-    tail = (f"CASE WHEN {n} % 4 >= 1 THEN "
-            f"(((x ^ CASE WHEN {n} % 4 = 3 THEN shiftleft({byte(f'{base} + 2')}, 16) ELSE 0 END "
-            f"^ CASE WHEN {n} % 4 >= 2 THEN shiftleft({byte(f'{base} + 1')}, 8) ELSE 0 END "
-            f"^ {byte(base)}) * {M}) & {MASK}) ELSE x END")
-    final1 = _let(_let(body, tail), f"((x ^ shiftright(x, 13)) * {M}) & {MASK}")
-    final = _let(final1, "x ^ shiftright(x, 15)")
-    return _let(final, "CAST(CASE WHEN x >= 2147483648 THEN x - 4294967296 ELSE x END AS INT)")
+M = np.uint32(0x5BD1E995)
+
+
+def murmur2_of(keys: list[bytes]) -> np.ndarray:
+    """Signed 32-bit MurmurHash2 of each key."""
+    sizes = np.fromiter(map(len, keys), "i8", len(keys))
+    order = np.argsort(-sizes, kind="stable")  # keys that still have a word to mix come first
+    sizes, start = sizes[order], (np.cumsum(sizes) - sizes)[order]
+    data = np.frombuffer(b"".join(keys) + bytes(4), "u1").astype("u4")
+    h = np.uint32(SEED) ^ sizes.astype("u4")
+    for i in range(int(sizes.max(initial=0)) // 4):
+        left = np.searchsorted(-sizes, -4 * (i + 1), "right")
+        at = start[:left] + 4 * i
+        k = (data[at] | data[at + 1] << 8 | data[at + 2] << 16 | data[at + 3] << 24) * M
+        h[:left] = h[:left] * M ^ (k ^ k >> 24) * M
+    rest, at = sizes % 4, start + sizes // 4 * 4
+    for i in range(3):
+        h ^= np.where(rest > i, data[np.minimum(at + i, len(data) - 1)] << 8 * i, 0).astype("u4")
+    h = np.where(rest > 0, h * M, h)
+    h = (h ^ h >> 13) * M
+    out = np.empty(len(keys), "i4")
+    out[order] = (h ^ h >> 15).view("i4")
+    return out
 
 
 def murmur2(key: str = "key") -> Column:
     """Signed 32-bit MurmurHash2 of a binary key column (null for a null key)."""
-    return F.when(F.col(key).isNotNull(), F.expr(murmur2_sql(f"`{key}`")))
+    def run(keys: pa.Array) -> pa.Array:
+        distinct = keys.dictionary_encode()
+        return pa.array(murmur2_of(distinct.dictionary.to_pylist()), pa.int32()).take(distinct.indices)
+
+    return F.arrow_udf(run, "INT")(F.col(key))
 
 
 def key_partition(hash_col: Column, partitions: int) -> Column:

@@ -36,9 +36,10 @@ def rebuild_topics(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
                                                        "headers"), f"{work}/readings")
     telemetry.send_readings(telemetry.hot_of(readings), folder, telemetry.HOT_TOPIC)
     telemetry.send_readings(telemetry.cool_of(readings), folder, telemetry.COOL_TOPIC)
+    states = stored(devices.states_of(devices.device_changes_parsed(spark, data_dir)), f"{work}/device_states")
     keyed = readings.filter(F.col("key").isNotNull())
     windows.send_maxima(stored(windows.window_max_of(keyed), f"{work}/maxima"), folder)
-    raised = alerts.alerts_asof(alerts.readings_with_state(keyed, devices.device_changes_parsed(spark, data_dir)))
+    raised = alerts.alerts_asof(alerts.with_device_state(keyed, states))
     schema = version_number(read_table(spark, data_dir, "schema_versions"), alerts.ALERT_SUBJECT, 1)
     alerts.send_alerts(stored(raised, f"{work}/alerts"), schema, folder)
     CommitLog(spark, f"{root}/versions").add(folder=folder)

@@ -23,7 +23,7 @@ def end_offsets(spark: SparkSession, path: str, before: int | None = None) -> Da
     """Next offset per partition of a log folder (empty if it does not exist yet), or before a micro-batch."""
     existing = unless_missing(lambda: spark.read.schema(BINARY_LOG_SCHEMA).parquet(path))
     if existing is None:
-        return spark.createDataFrame([], "partition INT, next_offset BIGINT")
+        return spark.range(0).select(F.col("id").cast("int").alias("partition"), F.col("id").alias("next_offset"))
     if before is not None:
         existing = existing.filter(F.col("batch_id") < before)
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import struct
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from eventide.functions.avro import encode_framed
-from eventide.functions.keyhash import key_partition, murmur2
+from eventide.functions.avro import decode_values, encode_framed
+from eventide.functions.keyhash import key_partition, murmur2, murmur2_of
 from eventide.operators.contracts import decode_framed
 from eventide.sources.registry import RecordSchema, parse_record
 
@@ -145,3 +146,24 @@ def test_murmur2_known_and_random(spark):
     parts = spark.createDataFrame([(str(i).encode(),) for i in range(1, 11)], "key BINARY")
     placed = {bytes(r.key).decode(): r.p for r in parts.select("key", key_partition(murmur2("key"), 3).alias("p")).collect()}
     assert [placed[str(i)] for i in range(1, 11)] == [0, 2, 2, 1, 0, 1, 0, 0, 2, 1]
+
+
+def test_decodes_parts_of_a_batch():
+    cut = frame(1003, zigzag_varint(5) + b"\x80")
+    values = [frame(1001, b"\x02\x04"), None, frame(1002, zigzag_varint(-3) + zigzag_varint(1 << 30) + b"\x00"), cut,
+              frame(1003, b"\x02\x04\x00\x02" + zigzag_varint(-(1 << 63))), frame(7, b""), b"", frame(1001, b"\x02")]
+    rows = decode_values(pa.array(values, pa.binary()), VERSIONS).to_pylist()
+    assert [r["match"] for r in rows] == [True, False, True, False, True, False, False, False]
+    assert rows[2] == {"schema_id": 1002, "match": True, "field_id": -3, "field_temperature": 1 << 30,
+                       "field_humidity": None, "field_read_at": None}
+    assert rows[4]["field_read_at"] == -(1 << 63)
+    for a in range(len(values)):
+        assert decode_values(pa.array(values, pa.binary())[a:a + 2], VERSIONS).to_pylist() == rows[a:a + 2]
+    assert decode_values(pa.array([None, None], pa.binary()), VERSIONS).field("schema_id").null_count == 2
+    assert len(decode_values(pa.array([], pa.binary()), VERSIONS)) == 0
+
+
+def test_hashes_keys_of_all_lengths_together():
+    keys = [bytes(range(200, 200 + n)) for n in (3, 0, 17, 4, 1, 8, 2, 5, 16)]
+    assert murmur2_of(keys).tolist() == [murmur2_py(k) for k in keys]
+    assert murmur2_of([]).tolist() == []
