@@ -81,6 +81,16 @@ def test_learns_from_all_parts_of_long_texts_and_words(spark, ranks):
         assert (np.median(found, axis=1) > np.log(0.8)).all()
 
 
+def test_classes_of_words_are_looked_up_once_and_by_the_first_subword(ranks):
+    encoder, classes = bpe.WordEncoder(ranks), np.arange(max(ranks.values()) + 1)
+    kinds, asked = language_model.Kinds(ranks, classes), Counter()
+    kinds._first = lambda word, first=kinds._first: asked.update([word]) or first(word)
+    words = [b"the", b"it's", "läuft,".encode(), "日本語".encode(), b"...", b"3rd", b"\x1c", "e\u0301te".encode(), *(b"%dx" % i for i in range(150_000))]
+    for _ in range(2):
+        assert [kinds[w] for w in words[:1000]] == [int.from_bytes(encoder(" " + w.decode())[:4], "little") for w in words[:1000]]
+        assert all(map(kinds.__getitem__, words)) and set(asked.values()) == {1}
+
+
 def test_scores_of_a_small_corpus(spark, ranks):
     rng = random.Random(5)
     halves = [["the", "cow", "eats", "dry", "grass", "near", "Barn"], ["ein", "Hund", "läuft", "über", "den", "Hof", "heute"]]
